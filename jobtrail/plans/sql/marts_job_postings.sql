@@ -1,0 +1,21 @@
+WITH {observations}, {lifecycle},
+content_rows AS (
+    SELECT content_hash, min(dt) AS first_seen_dt, min(departments) AS departments,
+           min(offices) AS offices, min(content) AS content
+    FROM obs GROUP BY content_hash
+),
+{plain_text},
+latest AS (
+    SELECT *, row_number() OVER (PARTITION BY job_id, company_slug
+                                 ORDER BY dt DESC, extracted_at DESC, run_id DESC) AS rn
+    FROM obs
+)
+SELECT l.job_id, l.company_slug, a.company_name, a.title, a.absolute_url, a.employment,
+       a.language, a.location, a.first_published, t.departments, t.offices, t.content_text,
+       CAST(len(regexp_split_to_array(trim(t.content_text), '[ \t\n\f\r]+')) AS BIGINT) AS content_word_count,
+       l.first_seen, l.last_seen, l.is_closed,
+       CAST(date_diff('day', l.first_seen, l.last_seen) + 1 AS BIGINT) AS days_observed,
+       TIMESTAMPTZ '2000-01-01 00:00:00+00' AS dbt_updated_at
+FROM lifecycle AS l
+JOIN latest AS a ON a.job_id = l.job_id AND a.company_slug = l.company_slug AND a.rn = 1
+LEFT JOIN texts AS t ON t.content_hash = a.content_hash
