@@ -1,36 +1,16 @@
-"""The warehouse models against their reference SQL on sample archives."""
+"""Properties of the warehouse models beyond their reference SQL."""
 
 from __future__ import annotations
 
-import pytest
-
-from jobtrail.plans import sql
 from jobtrail.plans import warehouse_jobs as jobs
-from tests.compare import assert_same, duck
-
-CORE = [
-    "stg_run_log", "stg_job_snapshots", "stg_job_content", "body_entity_decode",
-    "int_job_lifecycle", "latest_posting_attributes", "fetch_outcomes",
-]
-
-
-@pytest.mark.parametrize("name", CORE)
-def test_core_model_matches_sql(spark, medium_dir, name):
-    df = getattr(jobs, name)(spark, medium_dir)
-    assert_same(df, duck(medium_dir), sql.load(name))
-
-
-@pytest.mark.parametrize("name", CORE)
-def test_core_model_on_odd_rows(spark, odd_dir, name):
-    df = getattr(jobs, name)(spark, odd_dir)
-    assert_same(df, duck(odd_dir), sql.load(name))
-
-
-def test_mart_matches_sql(spark, medium_dir):
-    df = jobs.marts_job_postings(spark, medium_dir)
-    assert_same(df, duck(medium_dir), sql.load("marts_job_postings"), drop=("dbt_updated_at",))
 
 
 def test_mart_has_one_row_per_job(spark, medium_dir):
     df = jobs.marts_job_postings(spark, medium_dir)
     assert df.count() == df.select("job_id").distinct().count()
+
+
+def test_lifecycle_agrees_with_mart(spark, medium_dir):
+    life = jobs.int_job_lifecycle(spark, medium_dir)
+    mart = jobs.marts_job_postings(spark, medium_dir).select(*life.columns)
+    assert life.exceptAll(mart).count() == 0 and mart.exceptAll(life).count() == 0
