@@ -65,8 +65,8 @@ def _hash_of(job) -> F.Column:
 def observations(snapshots: DataFrame, *, body: bool = False) -> DataFrame:
     """Narrow observation history with split locations and a content hash.
 
-    With ``body=True`` the raw ``content`` and the sorted ``departments`` and
-    ``offices`` names are appended, for content loading.
+    With ``body=True`` the raw ``content``, the sorted ``departments`` and
+    ``offices`` names and the ``internal_job_id`` are appended.
     """
     jobs = explode_jobs(snapshots)
     job = F.col("job")
@@ -91,6 +91,7 @@ def observations(snapshots: DataFrame, *, body: bool = False) -> DataFrame:
             job["content"].alias("content"),
             sorted_names(job["departments"]).alias("departments"),
             sorted_names(job["offices"]).alias("offices"),
+            job["internal_job_id"].alias("internal_job_id"),
         ]
     return jobs.select(*cols)
 
