@@ -14,6 +14,7 @@ JOB_MODULES = [
     "jobtrail.plans.warehouse_jobs",
     "jobtrail.plans.crawl_jobs",
     "jobtrail.plans.report_jobs",
+    "jobtrail.streaming.jobs",
 ]
 
 # Columns that are not part of the comparison: the build instant.
