@@ -161,10 +161,8 @@ def warehouse_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     does, running the checks after each step; return the final lifecycle."""
     snapshots = tables.board_snapshots(spark, folder)
     raw_log = tables.run_log(spark, folder)
-    dates = [r[0] for r in snapshots.select("dt").distinct().orderBy("dt").collect()]
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    for day in dates:
-        wh.advance(snapshots.where(F.col("dt") <= F.lit(day)), raw_log)
+    wh.daily_replay(snapshots, raw_log)
     return wh.read("int_job_lifecycle").select("job_id", "first_seen", "last_seen", "is_closed")
 
 
@@ -178,7 +176,7 @@ def warehouse_rebuild_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     partial = snapshots.where(F.col("dt") < F.lit(last))
     wh.load_content(partial)
     wh.load_observations(partial)
-    wh.advance(snapshots, raw_log)
+    wh.resume_after_stop(snapshots, raw_log)
     return wh.read("marts_job_postings").select(
         "job_id", "company_slug", "first_seen", "last_seen", "is_closed",
         "days_observed", "title", "absolute_url")
