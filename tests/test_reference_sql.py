@@ -32,7 +32,12 @@ def find_job(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sql.available())
+# The day-by-day replay runs one build per date; its law is checked on a few
+# dates in test_warehouse instead.
+LONG_RUNNING = {"warehouse_daily_replay"}
+
+
+@pytest.mark.parametrize("name", [n for n in sql.available() if n not in LONG_RUNNING])
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
