@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 CANDIDATE_PATTERN = (
     "^(extracted/.*\\.json\\.gz|runs/[^/]+\\.jsonl|runs/[^/]+\\.meta\\.json)$"
 )
+# Files rewritten in place (manifests), copied again when their checksum
+# changes; every other candidate is write-once.
+MUTABLE_PATTERN = "\\.meta\\.json$"
 
 
-def is_candidate(path="path") -> F.Column:
-    return F.col(path).rlike(CANDIDATE_PATTERN) if isinstance(path, str) else path.rlike(
-        CANDIDATE_PATTERN)
+def is_candidate(path: str = "path", pattern: str = CANDIDATE_PATTERN) -> F.Column:
+    return F.col(path).rlike(pattern)
 
 
 def file_kind(path="path") -> F.Column:
@@ -30,42 +32,51 @@ def file_kind(path="path") -> F.Column:
             .otherwise(F.lit("other")))
 
 
-def archive_listing(local: DataFrame) -> DataFrame:
+def archive_listing(local: DataFrame, pattern: str = CANDIDATE_PATTERN) -> DataFrame:
     """Upload candidates among the local files, zero-byte ones included."""
-    return local.where(is_candidate()).select("path", "md5", "bytes")
+    return local.where(is_candidate("path", pattern)).select("path", "md5", "bytes")
 
 
-def sync_plan(local: DataFrame, remote: DataFrame) -> DataFrame:
+def sync_plan(local: DataFrame, remote: DataFrame, pattern: str = CANDIDATE_PATTERN,
+              mutable: str = MUTABLE_PATTERN) -> DataFrame:
     """``upload`` when a candidate is absent remotely, or is a manifest whose
     checksum differs; ``skip`` otherwise.  Logs and snapshots are write-once,
     so a changed one is still skipped."""
-    candidates = archive_listing(local).select("path", "md5")
+    candidates = archive_listing(local, pattern).select("path", "md5")
     remote_md5 = remote.select("path", F.col("md5").alias("remote_md5"))
     joined = candidates.join(remote_md5, "path", "left")
     upload = (F.col("remote_md5").isNull()
-              | (F.col("path").endswith(".meta.json")
+              | (F.col("path").rlike(mutable)
                  & ~F.col("md5").eqNullSafe(F.col("remote_md5"))))
     return joined.select(
         "path", F.when(upload, F.lit("upload")).otherwise(F.lit("skip")).alias("action"))
 
 
-def sync_summary(local: DataFrame, remote: DataFrame, copy_results: DataFrame | None = None) -> DataFrame:
+def sync_summary(local: DataFrame, remote: DataFrame, copy_results: DataFrame | None = None,
+                 pattern: str = CANDIDATE_PATTERN, mutable: str = MUTABLE_PATTERN) -> DataFrame:
     """One row of counts for one sync.  ``copy_results`` (path, ok) holds the
-    outcome of each attempted copy; without it nothing was attempted."""
-    plan = sync_plan(local, remote)
-    counts = plan.agg(
-        F.count_if(F.col("action") == "upload").alias("to_upload"),
-        F.count_if(F.col("action") == "skip").alias("to_skip"),
+    outcome of each attempted copy; without it nothing was attempted.
+
+    Every input is tagged and unioned, so all counts come from one aggregate.
+    """
+    plan = sync_plan(local, remote, pattern, mutable).select(
+        F.col("action").alias("tag"))
+    others = local.select(F.when(is_candidate("path", pattern), F.lit("candidate"))
+                          .otherwise(F.lit("not_candidate")).alias("tag"))
+    remote_only = remote.select("path").join(local.select("path"), "path", "left_anti").select(
+        F.lit("remote_only").alias("tag"))
+    tagged = plan.unionByName(others).unionByName(remote_only)
+    if copy_results is not None:
+        tagged = tagged.unionByName(copy_results.where(~F.col("ok")).select(
+            F.lit("failed").alias("tag")))
+    counts = tagged.agg(
+        F.count_if(F.col("tag") == "upload").alias("to_upload"),
+        F.count_if(F.col("tag") == "skip").alias("to_skip"),
+        F.count_if(F.col("tag") == "not_candidate").alias("not_candidates"),
+        F.count_if(F.col("tag") == "remote_only").alias("remote_only"),
+        F.count_if(F.col("tag") == "failed").alias("failed"),
     )
-    not_candidates = local.agg(F.count_if(~is_candidate()).alias("not_candidates"))
-    remote_only = (remote.select("path").join(local.select("path"), "path", "left_anti")
-                   .agg(F.count(F.lit(1)).alias("remote_only")))
-    if copy_results is None:
-        failed = plan.sparkSession.range(1).select(F.lit(0).cast("long").alias("failed"))
-    else:
-        failed = copy_results.agg(F.count_if(~F.col("ok")).alias("failed"))
-    return (counts.crossJoin(not_candidates).crossJoin(remote_only).crossJoin(failed)
-            .withColumn("sync_failed", F.col("failed") > 0))
+    return counts.withColumn("sync_failed", F.col("failed") > 0)
 
 
 def integrity_report(local: DataFrame, remote: DataFrame) -> DataFrame:

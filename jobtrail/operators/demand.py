@@ -170,10 +170,10 @@ def survival_curve(mart: DataFrame) -> DataFrame:
 def first_published_lag(mart: DataFrame, obs: DataFrame) -> DataFrame:
     """Per board: days from publication to first sighting, for postings first
     published inside the span of observations."""
-    span_start = obs.agg(F.min("dt").alias("span_start"))
+    span_start = obs.agg(F.min("dt")).first()[0]
     published = mart.where(F.col("first_published").isNotNull()).select(
         "company_slug", "first_seen", utc_date("first_published").alias("pub"))
-    inside = published.crossJoin(span_start).where(F.col("pub") >= F.col("span_start"))
+    inside = published.where(F.col("pub") >= F.lit(span_start))
     lagged = inside.select("company_slug", F.datediff("first_seen", "pub").alias("lag"))
     return lagged.groupBy("company_slug").agg(
         F.count(F.lit(1)).alias("postings"),

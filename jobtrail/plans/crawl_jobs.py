@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.operators import archive, runs
-from jobtrail.sources import tables
+from jobtrail.sources import raw_archive, tables
 from jobtrail.storage import fresh_folder
 
 
@@ -80,3 +80,14 @@ def archive_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every local and remote file compared by checksum and size."""
     return archive.integrity_report(tables.local_files(spark, folder),
                                     tables.remote_objects(spark, folder))
+
+
+def raw_archive_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store snapshots, run-log rows and manifests in the raw archive layout
+    under a fresh folder, then read the snapshot folder back: one row per
+    (run_id, company) with its date from the folder and its job count."""
+    root = fresh_folder(spark, "raw_archive")
+    raw_archive.write_archive(
+        tables.board_snapshots(spark, folder), tables.run_log(spark, folder),
+        tables.run_manifests(spark, folder), root)
+    return raw_archive.stored_reply_counts(raw_archive.read_snapshots(spark, root))
