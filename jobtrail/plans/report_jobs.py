@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.functions import utc_date, parse_instant
-from jobtrail.operators import demand, duplicates, graph, history, sketches
+from jobtrail.operators import demand, duplicates, graph, history, learning, sketches
 from jobtrail.operators.lifecycle import closure_evidence as _closure_evidence
 from jobtrail.operators.staging import explode_jobs, observations
 from jobtrail.plans import models
@@ -226,3 +226,22 @@ def posting_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 def repost_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Chains of reposts: closed postings followed by a new id with the same title."""
     return graph.repost_chains(_mart(spark, folder))
+
+
+# -- learned labels ---------------------------------------------------------------------
+
+def role_family_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """A role family for every posting, learned from titles and plain-text bodies."""
+    labels, _ = learning.classify_roles(
+        _mart(spark, folder).select("job_id", "company_slug", "title", "content_text"))
+    return labels
+
+
+def closure_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """For each open posting, the probability that it closes within seven days."""
+    snapshots = _snapshots(spark, folder)
+    obs = models.stg_job_snapshots(snapshots)
+    life = models.int_job_lifecycle(obs, _log(spark, folder))
+    text = models.int_job_content(models.stg_job_content(snapshots))
+    scores, _ = learning.forecast_closures(learning.listing_features(obs, life, text))
+    return scores
