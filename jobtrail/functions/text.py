@@ -102,12 +102,14 @@ def content_hash(title, content, location_name, departments, offices, url) -> Co
     List order, location separators and body reflowing therefore never change
     the hash.
     """
+    # array_join skips NULL names, so where the sort puts them does not
+    # matter here and the native sort_array serves.
     parts = [
         _col(title),
         collapse_whitespace(content),
-        F.array_join(F.array_sort(split_locations(location_name)), ","),
-        F.array_join(sorted_names(departments), ","),
-        F.array_join(sorted_names(offices), ","),
+        F.array_join(F.sort_array(split_locations(location_name)), ","),
+        F.array_join(F.sort_array(F.transform(_col(departments), lambda x: x["name"])), ","),
+        F.array_join(F.sort_array(F.transform(_col(offices), lambda x: x["name"])), ","),
         _col(url),
     ]
     return F.md5(F.concat_ws("||", *[F.coalesce(p, F.lit("")) for p in parts]))

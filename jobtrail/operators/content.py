@@ -40,11 +40,16 @@ def dedup_content(bodies: DataFrame) -> DataFrame:
 def new_content(bodies: DataFrame, stored_hashes: DataFrame) -> DataFrame:
     """Versions of a batch that the stored content table lacks.
 
-    The anti-join runs before the aggregation so that only unseen bodies are
-    sorted and shuffled.  The hash is never NULL, so a plain left anti-join is
-    exact.
+    The anti-join runs on hash keys alone: the batch's distinct hashes (a
+    map-side reduced, body-free shuffle) minus the stored ones.  The batch is
+    then semi-joined to that set of new hashes, which is small for a daily
+    increment, so adaptive execution can broadcast it and drop known bodies
+    before anything with a body is shuffled.  The hash is never NULL, so
+    plain anti and semi joins are exact.
     """
-    fresh = bodies.join(stored_hashes.select("content_hash"), "content_hash", "left_anti")
+    batch_keys = bodies.select("content_hash").distinct()
+    new_keys = batch_keys.join(stored_hashes.select("content_hash"), "content_hash", "left_anti")
+    fresh = bodies.join(new_keys, "content_hash", "left_semi")
     return dedup_content(fresh)
 
 
