@@ -244,3 +244,25 @@ def salary_mentions(mart: DataFrame) -> DataFrame:
         F.trim("raw").alias("raw_text"))
     return out.where(F.col("currency").isNotNull() & (F.col("salary_min") <= F.col("salary_max")))
 
+
+
+def weekly_board_churn(lifecycle_df: DataFrame) -> DataFrame:
+    """Per board and week: postings whose span touches the week, postings
+    first seen in it, closed postings last seen in it, and the net change.
+
+    Each posting expands to the Mondays of the weeks its span covers, so the
+    work grows with postings times weeks listed, never with pairs of postings.
+    """
+    spans = lifecycle_df.select(
+        "job_id", "company_slug", "first_seen", "last_seen", "is_closed",
+        F.explode(F.sequence(week_start("first_seen"), week_start("last_seen"),
+                             F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    weekly = spans.select(
+        "company_slug", "week_start", "is_closed",
+        (week_start("first_seen") == F.col("week_start")).alias("opened"),
+        ((week_start("last_seen") == F.col("week_start")) & F.col("is_closed")).alias("closed"))
+    counts = weekly.groupBy("company_slug", "week_start").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count_if("opened").alias("opened"),
+        F.count_if("closed").alias("closed"))
+    return counts.withColumn("net_change", F.col("opened") - F.col("closed"))

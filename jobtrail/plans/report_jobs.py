@@ -117,6 +117,11 @@ def skill_demand_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return demand.skill_demand_by_week(jobs)
 
 
+def weekly_board_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per board and week: postings listed, opened and closed, and the net change."""
+    return demand.weekly_board_churn(_lifecycle(spark, folder))
+
+
 def data_role_share_by_week(spark: SparkSession, folder: str) -> DataFrame:
     """Share of postings per week whose title names a data role."""
     return demand.data_role_share_by_week(_obs(spark, folder))

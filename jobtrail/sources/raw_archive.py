@@ -100,10 +100,21 @@ def read_run_log(spark: SparkSession, root: str, path: str = RUN_LOG_DIR,
     return reader.json(f"{root}/{path}")
 
 
-def read_manifests(spark: SparkSession, root: str) -> DataFrame:
-    """One row per run's current manifest."""
-    return (spark.read.schema(MANIFEST_SCHEMA).option("mode", "FAILFAST")
-            .json(f"{root}/{MANIFEST_DIR}").select(*[c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")]))
+def read_manifests(spark: SparkSession, root: str, path: str = MANIFEST_DIR,
+                   glob: str | None = None, multi_line: bool = False) -> DataFrame:
+    """One row per run's current manifest.
+
+    Archives that keep one pretty-printed ``<run_id>.meta.json`` per run
+    beside the logs are read with ``path="runs"``, ``glob="*.meta.json"``
+    and ``multi_line=True``.
+    """
+    reader = spark.read.schema(MANIFEST_SCHEMA).option("mode", "FAILFAST")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if multi_line:
+        reader = reader.option("multiLine", True)
+    return reader.json(f"{root}/{path}").select(
+        *[c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")])
 
 
 def read_seed_list(spark: SparkSession, path: str) -> DataFrame:

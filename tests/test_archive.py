@@ -83,3 +83,43 @@ def test_seed_document_reads_flags(spark):
     seeds = raw_archive.read_seed_list(spark, path)
     from jobtrail.operators.runs import verified_seeds
     assert [r["slug"] for r in verified_seeds(seeds).collect()] == ["acme"]
+
+
+def test_scans_of_one_file_per_board_layout(spark):
+    import gzip
+    import json
+
+    root = tempfile.mkdtemp(prefix="layout-")
+    day = os.path.join(root, "extracted", "dt=2024-01-02")
+    os.makedirs(day)
+    os.makedirs(os.path.join(root, "runs"))
+    # Made-up archive: two boards of one run, one of them without the
+    # employment field, plus a leftover temporary file from an aborted write.
+    full = {"run_id": "r1", "company": "acme", "extracted_at": "2024-01-02T06:00:00+00:00",
+            "data": {"jobs": [{"id": 1, "title": "A", "employment": "full_time"}]}}
+    partial = {"run_id": "r1", "company": "beta", "extracted_at": "2024-01-02T06:00:01+00:00",
+               "data": {"jobs": [{"id": 2, "title": "B"}]}}
+    for name, doc in (("acme__r1.json.gz", full), ("beta__r1.json.gz", partial),
+                      ("gamma__r1.json.gz.tmp", full)):
+        with gzip.open(os.path.join(day, name), "wt") as fh:
+            fh.write(json.dumps(doc) + "\n")
+    with open(os.path.join(root, "runs", "r1.jsonl"), "w") as fh:
+        for slug in ("acme", "beta"):
+            fh.write(json.dumps({"run_id": "r1", "extracted_at": "2024-01-02T06:00:00+00:00",
+                                 "logged_at": "2024-01-02T06:00:02+00:00", "slug": slug,
+                                 "status": "ok", "job_count": 1, "error": None}) + "\n")
+    with open(os.path.join(root, "runs", "r1.meta.json"), "w") as fh:
+        json.dump({"run_id": "r1", "extracted_at": "2024-01-02T06:00:00+00:00",
+                   "expected_companies": 2, "status": "completed",
+                   "completed_at": "2024-01-02T06:00:03+00:00", "logged_companies": 2,
+                   "failed_companies": 0}, fh, indent=2)
+    snaps = raw_archive.read_snapshots(spark, root, glob="*.json.gz")
+    rows = {r["company"]: r for r in snaps.select(
+        "company", "dt", F.col("data.jobs")[0]["employment"].alias("employment")).collect()}
+    assert set(rows) == {"acme", "beta"}
+    assert str(rows["acme"]["dt"]) == "2024-01-02" and rows["beta"]["employment"] is None
+    log = raw_archive.read_run_log(spark, root, path="runs", glob="*.jsonl")
+    assert log.count() == 2
+    manifest = raw_archive.read_manifests(spark, root, path="runs", glob="*.meta.json",
+                                          multi_line=True).first()
+    assert manifest["status"] == "completed" and manifest["logged_companies"] == 2
