@@ -109,19 +109,6 @@ def hashed_bodies(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def sightings(snapshots: DataFrame) -> DataFrame:
-    """The slim per-posting sighting used by lifecycle and activity reports:
-    job id, board, date, write instant and run id, with no body."""
-    jobs = explode_jobs(snapshots)
-    return jobs.select(
-        F.col("job")["id"].alias("job_id"),
-        "company_slug",
-        "dt",
-        parse_instant("extracted_at_text").alias("extracted_at"),
-        "run_id",
-    )
-
-
 def reply_job_count(jobs: str = "data.jobs") -> F.Column:
     """Number of postings in a reply; 0 when the job list is NULL or empty.
 

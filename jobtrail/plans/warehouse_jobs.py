@@ -15,13 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators.content import CONTENT_COLUMNS, decode_entities, new_content
-from jobtrail.operators.lifecycle import LIFECYCLE_COLUMNS
-from jobtrail.operators.staging import (
-    OBSERVATION_COLUMNS,
-    fetch_outcomes as _fetch_outcomes,
-    hashed_bodies,
-    observations,
-)
+from jobtrail.operators.staging import fetch_outcomes as _fetch_outcomes
+from jobtrail.operators.staging import hashed_bodies
 from jobtrail.plans import models
 from jobtrail.plans.warehouse import CHECK_REPORT, Warehouse
 from jobtrail.sources import tables
@@ -202,12 +197,3 @@ def full_vs_incremental_content_diff(spark: SparkSession, folder: str) -> DataFr
         .alias("same_collapsed"),
     )
 
-
-__all__ = [
-    "stg_run_log", "stg_job_snapshots", "stg_job_content", "new_content_hashes",
-    "fetch_outcomes", "int_job_content", "int_job_lifecycle", "marts_job_postings",
-    "latest_posting_attributes", "body_entity_decode", "warehouse_full_build",
-    "data_quality_report", "warehouse_incremental_build", "warehouse_daily_replay",
-    "warehouse_rebuild_after_stop", "full_vs_incremental_content_diff",
-    "LIFECYCLE_COLUMNS", "OBSERVATION_COLUMNS", "observations",
-]
