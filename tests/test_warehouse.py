@@ -95,3 +95,17 @@ def test_checks_find_injected_faults(spark, medium_dir):
     assert report[("stg_job_snapshots", "not_null", "location")] >= 1
     assert report[("stg_job_snapshots", "relationships", "content_hash")] == 1
     assert report[("marts_job_postings", "unique", "job_id")] == 1
+
+
+def test_late_dates_wait_for_a_backfill(spark, medium_dir):
+    snaps = tables.board_snapshots(spark, medium_dir)
+    log = tables.run_log(spark, medium_dir)
+    dates = [r[0] for r in snaps.select("dt").distinct().orderBy("dt").collect()]
+    late = dates[3]
+    wh = fresh(spark)
+    wh.advance(snaps.where(F.col("dt") != F.lit(late)), log)
+    wh.advance(snaps, log)
+    stored = wh.read("stg_job_snapshots")
+    assert stored.where(F.col("dt") == F.lit(late)).count() == 0
+    wh.advance(snaps, log, since=late)
+    assert spark_rows(wh.read("stg_job_snapshots")) == spark_rows(models.stg_job_snapshots(snaps))
