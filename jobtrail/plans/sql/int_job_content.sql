@@ -1,0 +1,11 @@
+WITH {observations},
+content_rows AS (
+    SELECT content_hash, min(dt) AS first_seen_dt, min(departments) AS departments,
+           min(offices) AS offices, min(content) AS content
+    FROM obs GROUP BY content_hash
+),
+{plain_text}
+SELECT content_hash, first_seen_dt, departments, offices, content_text,
+       CAST(length(content_text) AS BIGINT) AS content_char_count,
+       CAST(len(regexp_split_to_array(trim(content_text), '[ \t\n\f\r]+')) AS BIGINT) AS content_word_count
+FROM texts
