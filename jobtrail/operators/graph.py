@@ -94,25 +94,29 @@ def repost_links(mart: DataFrame) -> DataFrame:
     was last seen.  Each B keeps its latest A (greatest last_seen, then
     job_id); each A keeps its earliest B (first_seen, then smallest job_id).
 
-    Candidate days are enumerated per A (at most 14 rows each), so matching
-    is an equi-join on (board, title, date) rather than pairs of postings.
+    Closed postings are first reduced to the best one per (board, title,
+    last_seen day), the only one any B could prefer from that day.  Each B
+    then looks back over its 14 candidate days with an equi-join on (board,
+    title, day), so a busy board with a recurring title costs at most 14 rows
+    per posting, never pairs of postings.
     """
     titled = mart.select(
         "job_id", "company_slug", "first_seen", "last_seen", "is_closed",
         F.lower(F.regexp_replace(F.col("title"), "^\\s+|\\s+$", "")).alias("norm_title"))
-    closed = titled.where(F.col("is_closed") & F.col("norm_title").isNotNull()).select(
-        F.col("job_id").alias("a"), "company_slug", "norm_title", "last_seen",
-        F.explode(F.sequence(F.date_add("last_seen", 1),
-                             F.date_add("last_seen", REPOST_MAX_DAYS))).alias("first_seen"))
-    later = titled.select(F.col("job_id").alias("b"), "company_slug", "norm_title", "first_seen")
-    matches = closed.join(later, ["company_slug", "norm_title", "first_seen"]).where(
+    keyed = titled.where(F.col("norm_title").isNotNull())
+    best_per_day = keyed.where("is_closed").groupBy("company_slug", "norm_title", "last_seen").agg(
+        F.max("job_id").alias("a"))
+    looking_back = keyed.select(
+        F.col("job_id").alias("b"), "company_slug", "norm_title", "first_seen",
+        F.explode(F.sequence(F.date_sub("first_seen", REPOST_MAX_DAYS),
+                             F.date_sub("first_seen", 1))).alias("last_seen"))
+    matches = looking_back.join(best_per_day, ["company_slug", "norm_title", "last_seen"]).where(
         F.col("a") != F.col("b"))
     best_a = matches.groupBy("b").agg(
         F.max(F.struct("last_seen", "a", "first_seen")).alias("m")).select(
         "b", F.col("m.a").alias("a"), F.col("m.first_seen").alias("first_seen"))
-    best_b = best_a.groupBy("a").agg(F.min(F.struct("first_seen", "b")).alias("m")).select(
+    return best_a.groupBy("a").agg(F.min(F.struct("first_seen", "b")).alias("m")).select(
         "a", F.col("m.b").alias("b"))
-    return best_b
 
 
 def chain_positions(links: DataFrame) -> DataFrame:
