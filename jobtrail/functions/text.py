@@ -178,7 +178,9 @@ def word_count(c) -> Column:
     Newlines are not trimmed and empty pieces count, so ``"Hello\\n\\n"``
     counts two words and the empty string one.
     """
-    return F.size(F.split(trim_blank(c), WS + "+", -1)).cast("long")
+    text = _col(c)
+    # Tested for NULL first: size() of NULL is -1 when ANSI mode is off.
+    return F.when(text.isNotNull(), F.size(F.split(trim_blank(text), WS + "+", -1))).cast("long")
 
 
 def mentions_term(c, term: str) -> Column:
