@@ -8,6 +8,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from jobtrail.plans import crawl_jobs
 from jobtrail.plans import warehouse_jobs
@@ -91,3 +92,47 @@ def test_new_versions_take_earliest_date_of_late_rows(spark, medium_dir):
     expected = obs.groupBy("content_hash").agg({"dt": "min", "*": "count"}).toDF(
         "content_hash", "first_seen_dt", "sightings")
     assert spark_rows(result) == spark_rows(expected.select(*result.columns))
+
+
+def test_board_status_keeps_latest_despite_late_rows(spark, medium_dir):
+    parts = split_table(os.path.join(medium_dir, "run_log.parquet"), "run_log", 4)
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    # Newest files first, then the older ones arrive late.
+    for path in parts[2:]:
+        shutil.copy(path, inbox)
+
+    def run():
+        stream = streams.board_status_stream(streams.stream_table(
+            spark, inbox, "run_log", glob="run_log-*.parquet", max_files_per_trigger=1))
+        return streams.run_keyed(spark, stream, root, ["slug"], streams.BOARD_STATUS_COLUMNS)
+
+    run()
+    for path in parts[:2]:
+        shutil.copy(path, inbox)
+    result = run()
+    batch = streams.board_status_stream(spark.read.parquet(os.path.join(medium_dir, "run_log.parquet")))
+    assert spark_rows(result) == spark_rows(batch.select(*result.columns))
+
+
+def test_listing_windows_count_late_files(spark, medium_dir):
+    parts = split_table(os.path.join(medium_dir, "board_snapshots.parquet"), "board_snapshots", 3)
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    shutil.copy(parts[2], inbox)
+
+    def run():
+        stream = streams.daily_listing_windows_stream(streams.stream_table(
+            spark, inbox, "board_snapshots", glob="board_snapshots-*.parquet"))
+        return streams.run_keyed(spark, stream, root, ["company", "window_start"],
+                                 streams.LISTING_WINDOW_COLUMNS)
+
+    run()
+    for path in parts[:2]:
+        shutil.copy(path, inbox)
+    result = run()
+    obs = warehouse_jobs.stg_job_snapshots(spark, medium_dir)
+    exact = obs.groupBy("company_slug", "dt").agg(
+        F.count("*").alias("observations"), F.count_distinct("job_id").alias("postings")).toDF(
+        "company", "window_start", "observations", "postings")
+    assert spark_rows(result) == spark_rows(exact.select(*result.columns))
