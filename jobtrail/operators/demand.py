@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.functions import utc_date, week_start
+from jobtrail.functions import trim_blank, utc_date, week_start
 
 # Skills tracked in posting bodies, spelled as reported.
 SKILLS = [
@@ -266,3 +266,22 @@ def weekly_board_churn(lifecycle_df: DataFrame) -> DataFrame:
         F.count_if("opened").alias("opened"),
         F.count_if("closed").alias("closed"))
     return counts.withColumn("net_change", F.col("opened") - F.col("closed"))
+
+
+def normalised_employment(c) -> F.Column:
+    """Employment type with case, surrounding blanks and the separators
+    ``-``, ``_`` and space folded: "Full-time", "full_time" and "FULL-TIME "
+    all become ``full_time``.  NULL and blank stay NULL."""
+    folded = F.regexp_replace(F.lower(trim_blank(c)), "[-_ ]+", "_")
+    return F.when(folded != "", folded)
+
+
+def employment_type_mix(mart: DataFrame) -> DataFrame:
+    """Postings per normalised employment type, all and still open, with the
+    number of raw spellings folded into each."""
+    typed = mart.select("is_closed", "employment",
+                        normalised_employment(F.col("employment")).alias("employment_type"))
+    return typed.groupBy("employment_type").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(~F.col("is_closed")).alias("open_postings"),
+        F.count_distinct("employment").alias("spellings"))

@@ -142,6 +142,11 @@ def employment_language_mix(spark: SparkSession, folder: str) -> DataFrame:
     return demand.employment_language_mix(_mart(spark, folder))
 
 
+def employment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per employment type with the boards' spellings folded together."""
+    return demand.employment_type_mix(_mart(spark, folder))
+
+
 def multi_location_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Postings listing several places in one location string."""
     return demand.multi_location_postings(_mart(spark, folder))
