@@ -177,19 +177,24 @@ def warehouse_rebuild_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         "days_observed", "title", "absolute_url")
 
 
-def full_vs_incremental_content_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Content rows where a day-by-day load stores a different raw body than a
-    full rebuild, and whether the two differ in white space only."""
+def content_load_diff(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
+    """Content rows where loading day by day stores a different raw body than
+    a full rebuild, and whether the two agree once white space is collapsed.
+
+    The day-by-day table is loaded insert-only under ``root``: each date's
+    load takes the rows from the content mark up to that date, and each new
+    hash keeps the smallest body of the load that first stored it.
+    """
     from jobtrail.functions import collapse_ws_plain
 
-    snapshots = tables.board_snapshots(spark, folder)
     dates = [r[0] for r in snapshots.select("dt").distinct().orderBy("dt").collect()]
-    wh = Warehouse(spark, fresh_folder(spark, "daily_content"))
+    wh = Warehouse(spark, root)
     for day in dates:
         wh.load_content(snapshots.where(F.col("dt") <= F.lit(day)), wh.content_mark())
     daily = wh.read("stg_job_content").select(
         "content_hash", F.col("content").alias("daily_content"))
-    full = _content(spark, folder).select("content_hash", F.col("content").alias("full_content"))
+    full = models.stg_job_content(snapshots).select(
+        "content_hash", F.col("content").alias("full_content"))
     both = full.join(daily, "content_hash", "inner")
     return both.where(~F.col("full_content").eqNullSafe(F.col("daily_content"))).select(
         "content_hash", "full_content", "daily_content",
@@ -197,3 +202,9 @@ def full_vs_incremental_content_diff(spark: SparkSession, folder: str) -> DataFr
         .alias("same_collapsed"),
     )
 
+
+def full_vs_incremental_content_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Content rows where a day-by-day load stores a different raw body than a
+    full rebuild, and whether the two differ in white space only."""
+    return content_load_diff(spark, tables.board_snapshots(spark, folder),
+                             fresh_folder(spark, "daily_content"))

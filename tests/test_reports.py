@@ -215,3 +215,28 @@ def test_salary_ranges_in_made_up_text(spark):
 def test_stub_postings_are_short_bodies(spark, medium_dir):
     stubs = report_jobs.stub_postings(spark, medium_dir)
     assert stubs.where(F.col("content_word_count") > demand.STUB_MAX_WORDS).count() == 0
+
+
+def test_separator_collisions_and_cross_url_copies(spark):
+    from jobtrail.operators.staging import observations
+    from tests.builders import job, snapshot, snapshots
+
+    # Made-up postings: job 1 lists departments ["a,b"] on day 1 and ["a", "b"]
+    # on day 2 (one hash, two name lists); job 2 has a NULL department list on
+    # day 1 and an empty one on day 2; jobs 3 and 4 share a body under two URLs.
+    rows = [
+        snapshot("r1", "acme", "2024-01-01T06:00:00+00:00",
+                 [job(1, content="one", departments=("a,b",)),
+                  job(2, content="two", departments=None),
+                  job(3, content="same body")], "2024-01-01"),
+        snapshot("r2", "beta", "2024-01-02T06:00:00+00:00",
+                 [job(1, content="one", departments=("a", "b")),
+                  job(2, content="two", departments=()),
+                  job(4, content=" same\tbody ")], "2024-01-02"),
+    ]
+    obs = observations(snapshots(spark, rows), body=True)
+    collisions = {r["content_hash"]: (r["department_variants"], r["office_variants"])
+                  for r in duplicates.hash_separator_collisions(obs).collect()}
+    assert sorted(collisions.values()) == [(2, 1), (2, 1)]
+    copies = duplicates.cross_board_duplicates(obs).collect()
+    assert [(r["urls"], r["boards"], r["postings"]) for r in copies] == [(2, 2, 2)]

@@ -109,3 +109,28 @@ def test_late_dates_wait_for_a_backfill(spark, medium_dir):
     assert stored.where(F.col("dt") == F.lit(late)).count() == 0
     wh.advance(snaps, log, since=late)
     assert spark_rows(wh.read("stg_job_snapshots")) == spark_rows(models.stg_job_snapshots(snaps))
+
+
+def test_whitespace_variants_and_daily_content_diff(spark):
+    from jobtrail.operators.duplicates import whitespace_only_variants
+    from jobtrail.operators.staging import observations
+    from jobtrail.plans.warehouse_jobs import content_load_diff
+    from tests.builders import job, snapshot, snapshots
+
+    # Made-up postings: job 1 reflows its body on day 2 (same hash, two raw
+    # bodies); job 2 keeps one body throughout.
+    rows = [
+        snapshot("r1", "acme", "2024-01-01T06:00:00+00:00",
+                 [job(1, content="a b"), job(2, content="c d")], "2024-01-01"),
+        snapshot("r2", "acme", "2024-01-02T06:00:00+00:00",
+                 [job(1, content="a  b"), job(2, content="c d")], "2024-01-02"),
+    ]
+    snaps = snapshots(spark, rows)
+    variants = whitespace_only_variants(observations(snaps, body=True)).collect()
+    assert len(variants) == 1
+    row = variants[0]
+    assert (row["variants"], str(row["first_dt"]), str(row["min_body_dt"])) == \
+        (2, "2024-01-01", "2024-01-02")
+    diff = content_load_diff(spark, snaps, tempfile.mkdtemp(prefix="diff-")).collect()
+    assert [(r["full_content"], r["daily_content"], r["same_collapsed"]) for r in diff] == \
+        [("a  b", "a b", True)]
