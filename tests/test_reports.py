@@ -240,3 +240,17 @@ def test_separator_collisions_and_cross_url_copies(spark):
     assert sorted(collisions.values()) == [(2, 1), (2, 1)]
     copies = duplicates.cross_board_duplicates(obs).collect()
     assert [(r["urls"], r["boards"], r["postings"]) for r in copies] == [(2, 2, 2)]
+
+
+def test_stub_postings_of_made_up_bodies(spark):
+    # Made-up mart rows: a bare link, a one-line pointer and a full body.
+    rows = [(1, "acme", "Engineer", "Apply at https://jobs.example.com/1", False),
+            (2, "acme", "Analyst", "See our careers page.", True),
+            (3, "acme", "Designer", " ".join(["word"] * 80), False)]
+    mart = spark.createDataFrame(
+        rows, "job_id long, company_slug string, title string, content_text string, is_closed boolean")
+    from jobtrail.functions import word_count
+
+    mart = mart.withColumn("content_word_count", word_count("content_text"))
+    got = {r["job_id"]: r["has_link"] for r in demand.stub_postings(mart).collect()}
+    assert got == {1: True, 2: False}
