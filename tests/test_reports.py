@@ -254,3 +254,18 @@ def test_stub_postings_of_made_up_bodies(spark):
     mart = mart.withColumn("content_word_count", word_count("content_text"))
     got = {r["job_id"]: r["has_link"] for r in demand.stub_postings(mart).collect()}
     assert got == {1: True, 2: False}
+
+
+def test_board_migration_of_made_up_posting(spark):
+    from jobtrail.operators.history import board_migrations
+    from tests.builders import job, snapshot, snapshots
+
+    # Made-up board that moves to a new slug on day 3 with the same posting id.
+    rows = [snapshot("r1", "old-slug", "2024-01-01T06:00:00+00:00", [job(7)], "2024-01-01"),
+            snapshot("r2", "old-slug", "2024-01-02T06:00:00+00:00", [job(7)], "2024-01-02"),
+            snapshot("r3", "new-slug", "2024-01-03T06:00:00+00:00", [job(7), job(8)], "2024-01-03")]
+    obs = models.stg_job_snapshots(snapshots(spark, rows))
+    got = sorted((r["job_id"], r["company_slug"], str(r["first_dt"]), str(r["last_dt"]), r["slugs"])
+                 for r in board_migrations(obs).collect())
+    assert got == [(7, "new-slug", "2024-01-03", "2024-01-03", 2),
+                   (7, "old-slug", "2024-01-01", "2024-01-02", 2)]
