@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from jobtrail.storage import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges linking every member of a group to the group's smallest member.
@@ -33,33 +31,33 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  The number of rounds grows with the logarithm of a component's
-    diameter in practice, and the loop runs until nothing changes.
+    In each round a node's smallest neighbouring label lowers its own label
+    and the label of the node that its label names, and every label is then
+    replaced by its own label.  So whole subtrees move at once, and a long
+    path takes a number of rounds that grows with the logarithm of its length.
     """
     both_ways = F.explode(F.array(
         F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
         F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    und = cut_lineage(edges.select(both_ways.alias("e")).select("e.src", "e.dst").distinct())
-    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    for _ in range(MAX_ROUNDS):
-        via_edge = (und.join(labels.withColumnRenamed("node", "dst"), "dst")
-                    .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nbr")))
-        proposed = labels.join(via_edge, "node", "left").select(
-            "node", F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        jumped = proposed.join(
-            proposed.select(F.col("node").alias("label"), F.col("label").alias("label2")),
-            "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    und = cut_lineage(edges.where(F.col("src") != F.col("dst")).select(both_ways.alias("e")).select("e.src", "e.dst").distinct())
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
+    changed = True
+    while changed:
+        nearest = (und.join(labels.withColumnRenamed("node", "dst"), "dst")
+                   .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("near")))
+        lowered = labels.join(nearest, "node", "left").select(
+            "node", "label", F.least("label", "near").alias("low"))
+        proposals = lowered.select(F.explode(F.array(
+            F.struct("node", "low", F.col("label").alias("old")),
+            F.struct(F.col("label").alias("node"), "low", F.lit(None).cast(lowered.schema["label"].dataType).alias("old"))
+        )).alias("p")).select("p.*")
+        hooked = proposals.groupBy("node").agg(F.min("low").alias("label"), F.max("old").alias("old"))
+        jumped = hooked.join(
+            hooked.select(F.col("node").alias("label"), F.col("label").alias("next")), "label").select(
+            "node", F.col("next").alias("label"), (F.col("next") != F.col("old")).alias("moved"))
+        state = cut_lineage(jumped)
+        changed = not state.where("moved").isEmpty()
+        labels = state.drop("moved")
     return labels
 
 
@@ -132,7 +130,8 @@ def chain_positions(links: DataFrame) -> DataFrame:
         links.select(F.col("b").alias("node")), "node", "left_anti").distinct().select(
         "node", F.col("node").alias("anc"), F.lit(0).cast("long").alias("dist"))
     state = cut_lineage(members.unionByName(heads))
-    for _ in range(MAX_ROUNDS):
+    changed = True
+    while changed:
         step = state.alias("s").join(
             state.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"),
                          F.col("dist").alias("dist2")), "anc", "left")
@@ -142,12 +141,8 @@ def chain_positions(links: DataFrame) -> DataFrame:
             (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
             (F.col("anc2").isNotNull() & (F.col("anc2") != F.col("anc"))).alias("changed"))
         moved = cut_lineage(moved)
-        changed = moved.where("changed").limit(1).count()
+        changed = not moved.where("changed").isEmpty()
         state = moved.drop("changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("chain ranking did not converge")
     return state.select(
         F.col("node").alias("job_id"), F.col("anc").alias("chain_head"),
         (F.col("dist") + 1).alias("position"))

@@ -47,3 +47,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     from the whole input."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write a DataFrame as Parquet in a fresh folder and read it back, so
+    that several jobs can use it without computing it again."""
+    folder = fresh_folder(df.sparkSession, kind)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
