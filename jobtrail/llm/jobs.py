@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm import byte_bpe, chat_perspectives, decontamination, jaccard_join, language_id, quality_classifier, quality_rules, toxicity
+from jobtrail.llm import byte_bpe, chat_perspectives, decontamination, jaccard_join, language_id, quality_classifier, quality_rules, substring_dedup, toxicity
 from jobtrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -74,3 +74,12 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the perspective of each of its speakers."""
     return chat_perspectives.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document an earlier one already has in a passage
+    of 13 words or more, and a digest of the words left."""
+    docs = read_table(spark, folder, "documents")
+    found = substring_dedup.remove_repeats(docs, keep=["doc_id"])
+    kept = F.btrim(F.regexp_replace(F.coalesce("deduped.text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return found.select("doc_id", "deduped.n_words", "deduped.n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -26,7 +26,7 @@ STEMS = 5_000
 """Learned insult stems, the most telling first."""
 STEM_BYTES = (4, 5, 6, 7)
 LEAST_TEXTS = 8
-LEAST_WEIGHT = 2.5
+LEAST_WEIGHT = 1.5
 
 # Words with a role in the grammar: English, German, French and Spanish.
 THREAT = "kill hurt destroy burn stab shoot töten umbringen verbrennen tuer brûler matar quemar"
