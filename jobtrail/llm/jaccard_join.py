@@ -41,9 +41,9 @@ FOLLOW, NEAR = 0.7, 0.55
 alike is linked to it.  If x follows a leader and y is 0.85 alike to x, then
 by the triangle inequality of the Jaccard distance y is 0.55 alike to it."""
 GROUP = 64
-CLUSTER = 4_000
-"""Sets that one task joins; a larger cluster is cut into parts and every two
-parts meet in a task of their own."""
+CLUSTER_TOKENS = 300_000
+"""Tokens of a cluster's sets that are joined at once, about; a larger cluster
+is cut into parts, and every two parts meet in a task of their own."""
 
 _SEEDS = np.random.Generator(np.random.PCG64(9)).integers(1, 1 << 63, (SKETCH, 2), dtype=np.uint64) | np.uint64(1)
 _OWNER_BITS = 16
@@ -88,7 +88,7 @@ def _prints(texts: pa.Array, size: int) -> list[pa.Array]:
 
 
 def _near_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Links from leaders to the sets near them, for each key."""
+    """For each key, links that connect all sets which some leader is near."""
     table = table.combine_chunks()
     keys, ids = (table.column(k).to_numpy() for k in (0, 1))
     cuts = edges(keys)
@@ -100,73 +100,74 @@ def _near_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
     near = twos[(sketches[twos] == sketches[twos + 1]).mean(axis=1) >= NEAR]
     left, right = [ids[near]], [ids[near + 1]]
     for start, size in zip(cuts[:-1][sizes > 2], sizes[sizes > 2]):
-        own, names = sketches[start : start + size], ids[start : start + size]
-        free = np.ones(size, bool)
+        order = np.argsort(ids[start : start + size])
+        own, names = sketches[start : start + size][order], ids[start : start + size][order]
+        free, group = np.ones(size, bool), np.arange(size)
         while free.any():
             leader = int(free.argmax())
             alike = (own == own[leader]).mean(axis=1)
             free &= alike < FOLLOW
             free[leader] = False
-            linked = names[(alike >= NEAR) & (names != names[leader])]
-            left.append(np.full(len(linked), names[leader]))
-            right.append(linked)
+            met = np.unique(group[alike >= NEAR])
+            if len(met) > 1:
+                group[np.isin(group, met)] = met[0]
+        linked = group != np.arange(size)
+        left.append(names[group[linked]])  # a tree for each group, not all its pairs
+        right.append(names[linked])
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right)], ["src", "dst"])
 
 
 class Joined:
-    """Sets that were joined so far, in groups with a token-group matrix."""
+    """Sets that were joined so far, in groups of up to 64 with a token-group
+    matrix.  A cell has a bit for each member with the token, so a cell that
+    isn't 0 means that the token is in the group's union."""
 
-    def __init__(self, tokens: int, percent: int):
+    def __init__(self, tokens: int, sets: int, percent: int):
         self.percent = percent
-        self.matrix = np.zeros((tokens, 4), bool)
-        self.groups: list[dict] = []
-        self.parent: list[int] = []
+        self.matrix = np.zeros((tokens, 4), np.uint64)
+        self.members: list[list[int]] = []
+        self.sizes = np.zeros(sets, np.int64)
+        self.root = np.arange(sets)
 
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def add(self, tokens: np.ndarray) -> None:
+    def add(self, me: int, tokens: np.ndarray, size: int) -> None:
         """Compare a set with all earlier ones that aren't yet connected with
-        it, then put it into the group that it overlaps most."""
-        me, need = len(self.parent), -(-self.percent * len(tokens) // 100)
-        self.parent.append(me)
-        bounds = self.matrix[tokens, : len(self.groups)].sum(axis=0)
-        for g in np.flatnonzero(bounds >= need)[::-1]:
-            group = self.groups[g]
-            if all(self.root(i) == self.root(me) for i in {self.root(i) for i in group["members"]}):
+        it, then put it into the group that it overlaps most.  ``tokens`` may
+        leave out those that no other set has; ``size`` counts them too."""
+        cells = self.matrix[tokens]
+        bounds = (cells != 0).sum(axis=0)[: len(self.members)]
+        self.sizes[me] = size
+        for g in np.flatnonzero(100 * bounds >= self.percent * size)[::-1]:
+            members = np.array(self.members[g])
+            if (self.root[members] == self.root[me]).all():
                 continue
-            common = np.bincount(np.concatenate([group["places"][t] for t in tokens.tolist() if t in group["places"]]), minlength=len(group["members"]))
-            either = np.array(group["sizes"]) + len(tokens) - common
-            for i in np.flatnonzero(100 * common >= self.percent * either):
-                low, high = sorted((self.root(group["members"][i]), self.root(me)))
-                self.parent[high] = low
-        open_groups = [g for g in np.argsort(-bounds)[:3] if len(self.groups[g]["members"]) < GROUP and 2 * bounds[g] >= len(tokens)]
-        if open_groups:
-            g = open_groups[0]
-        else:
-            g = len(self.groups)
-            self.groups.append({"members": [], "sizes": [], "places": {}})
-            if g == self.matrix.shape[1]:
+            bits = np.unpackbits(np.ascontiguousarray(cells[:, g]).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            common = bits[:, : len(members)].sum(axis=0, dtype=np.int64)
+            linked = members[100 * common >= self.percent * (self.sizes[members] + size - common)]
+            if len(linked):
+                met = np.unique(self.root[np.append(linked, me)])
+                self.root[np.isin(self.root, met)] = met[0]
+        room = np.array([len(x) < GROUP for x in self.members], bool)
+        best = int((bounds * room).argmax()) if room.any() else -1
+        if best < 0 or 2 * bounds[best] * room[best] < size:
+            best = len(self.members)
+            self.members.append([])
+            if best == self.matrix.shape[1]:
                 self.matrix = np.concatenate([self.matrix, np.zeros_like(self.matrix)], axis=1)
-        group = self.groups[g]
-        for t in tokens.tolist():
-            group["places"].setdefault(t, []).append(len(group["members"]))
-        group["members"].append(me)
-        group["sizes"].append(len(tokens))
-        self.matrix[tokens, g] = True
+        self.matrix[tokens, best] |= np.uint64(1 << len(self.members[best]))
+        self.members[best].append(me)
 
 
 def link_similar(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     """For each set the first one that it is connected with by links between
     sets whose intersection is at least ``percent`` of their union."""
-    names, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    joined, at = Joined(len(names), percent), 0
-    for one in sets:
-        joined.add(tokens[at : at + len(one)])
+    names, tokens, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[tokens]
+    joined, at = Joined(int((times > 1).sum()), len(sets), percent), 0
+    for i, one in enumerate(sets):
+        shared = number[at : at + len(one)]
+        joined.add(i, shared[shared >= 0], len(one))
         at += len(one)
-    return [joined.root(i) for i in range(len(sets))]
+    return joined.root.tolist()
 
 
 def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -185,7 +186,7 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     near = stored(near.distinct(), "near_sets")
     nodes = near.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     clusters = connected_components(nodes, near)
-    links = _exact_links(docs, clusters, key, text, size, percent)
+    links = _exact_links(docs, clusters.join(sole.select(F.col("id").alias("node"), "n_shingles"), "node"), key, text, size, percent)
     equal = filled.join(copies.where("copies > 1").withColumnRenamed("id", "dst"), ["a", "b"]).select(F.col("id").alias("src"), "dst").where("src != dst")
     links = stored(links.unionByName(equal), "similar_links")
     found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
@@ -193,7 +194,7 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
 
 
 def _exact_links(docs: DataFrame, clusters: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    parts = clusters.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / CLUSTER).cast("int").alias("parts"))
+    parts = clusters.groupBy("label").agg(F.ceil(F.sum("n_shingles") / CLUSTER_TOKENS).cast("int").alias("parts"))
     placed = clusters.join(parts, "label").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     meeting = placed.withColumn("other", other).select("node", F.xxhash64("label", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"))
