@@ -70,6 +70,11 @@ class ByteBPE:
     def tokens(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.ranks.items()}
 
+    @cached_property
+    def names(self) -> dict[int, str]:
+        """Each token's number as text."""
+        return {rank: str(rank) for rank in self.ranks.values()}
+
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         out = ahocorasick.Automaton()
@@ -91,10 +96,13 @@ class ByteBPE:
         return {}
 
     @cached_property
-    def _shorter(self) -> dict[int, int | None]:
-        """For each token the next shorter one that it starts with."""
-        opening = lambda token: next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
-        return {rank: opening(token) for token, rank in self.ranks.items()}
+    def _sizes(self) -> dict[int, int]:
+        return {rank: len(token) for token, rank in self.ranks.items()}
+
+    @cached_property
+    def _shorter(self) -> dict[int, int]:
+        """For each token the next shorter one that it starts with, or -1."""
+        return {rank: next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), -1) for token, rank in self.ranks.items()}
 
     @cached_property
     def _edges(self) -> dict[int, tuple[list[int], list[int]] | None]:
@@ -121,13 +129,14 @@ class ByteBPE:
         return self._edges[token]
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether merging leaves the border between two tokens alone."""
+        """Whether merging leaves the border between two tokens alone; -1 on
+        the left stands for the start."""
         pair = left << 24 | right
         if pair not in self._pairs:
             if len(self._pairs) >= REMEMBERED:
                 self._pairs.clear()
-            before, after = self._borders(left), self._borders(right)
-            self._pairs[pair] = bool(before and after) and self._untouched(before[1], after[0])
+            before, after = self._borders(left) if left >= 0 else None, self._borders(right)
+            self._pairs[pair] = after is not None and (left < 0 or self._untouched(before[1], after[0]))
         return self._pairs[pair]
 
     def _untouched(self, before: list[int], after: list[int]) -> bool:
@@ -151,34 +160,34 @@ class ByteBPE:
         if piece in self.ranks:
             return (self.ranks[piece],)
         letters, longest, pairs = piece.decode("latin-1"), self.automaton.iter_long, self._pairs
+        sizes, shorter, fits, stop = self._sizes, self._shorter, self.fits, len(piece)
         chosen: list[int] = []
         places: list[int] = []
         dead: set[int] = set()
-        at, matches = 0, longest(letters)
-        _, token = next(matches)
+        at, before, matches = 0, -1, longest(letters)
+        token = next(matches)[1]
         while True:
             first = token
-            while token is not None:
-                end = at + len(self.tokens[token])
-                if end not in dead:
-                    if not chosen:
-                        if self._borders(token):
-                            break
-                    elif (known := pairs.get(chosen[-1] << 24 | token)) or known is None and self.fits(chosen[-1], token):
+            while token >= 0:
+                end = at + sizes[token]
+                if not (dead and end in dead):
+                    known = pairs.get(before << 24 | token)
+                    if known or known is None and fits(before, token):
                         break
-                token = self._shorter[token]
-            if token is None:  # nothing leads on from here, whatever stands before
+                token = shorter[token]
+            if token < 0:  # nothing leads on from here, whatever stands before
                 dead.add(at)
                 token, at = chosen.pop(), places.pop()
+                before = chosen[-1] if chosen else -1
                 continue
             chosen.append(token)
-            places.append(at)
-            if end == len(piece):
+            if end == stop:
                 return tuple(chosen)
+            places.append(at)
             if token != first or dead:
                 matches = longest(letters, end)
-            at = end
-            _, token = next(matches)
+            at, before = end, token
+            token = next(matches)[1]
 
     def encode(self, text: str) -> list[int]:
         """The tokens of a text, each match of the split pattern by itself.
@@ -193,6 +202,8 @@ class ByteBPE:
         return [*self._parts(start), *chain.from_iterable(map(self._spaced.__getitem__, parts))]
 
     def _parts(self, text: str) -> tuple[int, ...]:
+        if text[1:].isalpha() and text[0] == " ":
+            return self.encode_piece(text.encode())
         return tuple(chain.from_iterable(map(self._pieces.__getitem__, _split(text))))
 
     def decode(self, ids: list[int]) -> bytes:
@@ -222,7 +233,7 @@ def round_trip(docs: DataFrame, bpe: ByteBPE, *, keep: list[str], text: str = "t
         bpe = shared.value
         for value in texts:
             ids = bpe.encode(value.as_py() or "")
-            yield len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()
+            yield len(ids), hashlib.sha256(",".join(map(bpe.names.__getitem__, ids)).encode()).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(x) for x in zip(*digests(texts))]
