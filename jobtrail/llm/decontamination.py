@@ -135,7 +135,7 @@ def find_test_passages(docs: DataFrame, items: DataFrame, *, keep: list[str], te
     marks words but isn't listed; repeated items count once.
     """
     blocks = _blocks(items, item_key, item_text, test_bytes)
-    name, carried, earlier = free_name([*docs.columns, *keep], "found"), list(dict.fromkeys([*keep, text])), None
+    name, carried, earlier = free_name([*keep, text], "found"), list(dict.fromkeys([*keep, text])), None
     block = next(blocks)
     while block is not None:
         following = next(blocks, None)

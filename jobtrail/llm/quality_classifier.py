@@ -20,7 +20,7 @@ from jobtrail.llm.words import Words, annotate, labelled_sample
 
 BUCKETS = 1 << 14
 LENGTH_BUCKETS = 16
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 """Labelled texts that the machine is fitted on at most."""
 _LEVELS = 8
 
