@@ -19,7 +19,7 @@ from jobtrail.functions.text import (
     mentions_term,
     sorted_names,
     split_locations,
-    strip_html,
+    plain_text,
     trim_blank,
     word_count,
 )
@@ -28,6 +28,6 @@ __all__ = [
     "audit_stamp", "body_key", "char_count", "collapse_whitespace",
     "collapse_ws_plain", "content_hash", "days_observed", "html_unescape",
     "mentions_term", "parse_instant", "seconds_between", "sorted_names",
-    "split_locations", "strip_html", "trim_blank", "utc_date",
+    "split_locations", "plain_text", "trim_blank", "utc_date",
     "utc_date_of_text", "week_start", "word_count",
 ]

@@ -53,17 +53,15 @@ HTML_ENTITIES = [
     ("&amp;", "&"),
 ]
 
-# Elements dropped together with their contents before tags are stripped.
-EMBEDDED_TAGS = ["script", "style", "iframe", "noscript", "video", "audio"]
+# Elements whose content a reader never sees as text.
+HIDDEN_ELEMENTS = "audio|iframe|noscript|script|style|svg|template|video"
 
-# Block-level closers that end a paragraph (two line breaks).
-BLOCK_CLOSERS = (
-    "p|div|h[1-6]|tr|ul|ol|table|section|article|header|footer|blockquote"
+# Elements that start on a new line, besides list items.
+LINE_ELEMENTS = (
+    "address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr"
+    "|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|tr|ul"
 )
 
-# A tag name ends where no ASCII word character follows.
-_NAME_END = "(?![A-Za-z0-9_])"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -123,48 +121,25 @@ def html_unescape(c) -> Column:
     return out
 
 
-def strip_html(c) -> Column:
-    """Turn a twice-escaped HTML fragment into plain text that keeps its shape.
-
-    1. Trim, then decode entities twice so the markup is real markup.
-    2. Drop comments, and script/style/iframe/noscript/video/audio elements
-       with their contents (shortest match; an unclosed element is kept).
-    3. Turn structure into white space: list items into ``- `` bullets on a
-       new line, ``<br>`` and ``<hr>`` into line breaks, cell closers into a
-       space and block closers into a blank line.
-    4. Strip every remaining tag.
-    5. Decode once more, for entities that were prose rather than markup.
-    6. Normalise white space: no-break spaces become spaces, zero-width
-       characters are deleted, blank runs collapse, spaces around line breaks
-       go, at most one blank line remains, and the ends are trimmed.
+def plain_text(c) -> Column:
+    """The text that a reader of a twice-escaped HTML fragment sees, one line
+    for each paragraph, heading, list item or table cell.
+
+    As in a browser, white space in the source only parts words, and elements
+    decide where lines begin.  List items start with a bullet.  Comments and
+    elements such as scripts leave nothing behind, and there are no empty
+    lines.  NULL stays NULL.
     """
-    out = html_unescape(html_unescape(trim_blank(c)))
-    out = F.regexp_replace(out, "(?s)<!--.*?-->", " ")
-    for tag in EMBEDDED_TAGS:
-        out = F.regexp_replace(
-            out, f"(?ius)<{tag}{_NAME_END}.*?</{tag}{WS}*>", " ")
-    structure = [
-        (f"(?ius)<li{_NAME_END}[^>]*>", "\n- "),
-        (f"(?ius)</li{WS}*>", ""),
-        (f"(?ius)<br{WS}*/?>", "\n"),
-        (f"(?ius)<hr{_NAME_END}[^>]*>", "\n"),
-        (f"(?ius)</t[dh]{WS}*>", " "),
-        (f"(?ius)</({BLOCK_CLOSERS}){WS}*>", "\n\n"),
-    ]
-    for pattern, replacement in structure:
-        out = F.regexp_replace(out, pattern, replacement)
-    out = F.regexp_replace(out, "(?s)<[^>]*>", "")
-    out = html_unescape(out)
-    whitespace = [
-        ("[\\u00a0\\u2007\\u202f]", " "),
-        ("[\\u200b\\u200c\\u200d\\ufeff]", ""),
-        ("[ \\t\\r\\f\\x0B]+", " "),
-        (" *\\n *", "\n"),
-        ("\\n{3,}", "\n\n"),
-    ]
-    for pattern, replacement in whitespace:
-        out = F.regexp_replace(out, pattern, replacement)
-    return trim_blank(out)
+    html = html_unescape(html_unescape(_col(c)))
+    seen = F.regexp_replace(html, f"(?is)<!--.*?-->|<({HIDDEN_ELEMENTS})\\b.*?</\\1\\s*>", " ")
+    marked = F.regexp_replace(seen, "(?i)<li(?=[\\s>])[^>]*>", "<br>• ")
+    lines = F.split(marked, f"(?i)</?(?:li|{LINE_ELEMENTS})(?=[\\s/>])[^>]*>", -1)
+
+    def read(line: Column) -> Column:
+        words = html_unescape(F.regexp_replace(line, "</?[A-Za-z][^>]*>|[\u200b-\u200d\ufeff]", ""))
+        return F.btrim(F.regexp_replace(words, "(?U)\\s+", " "))
+
+    return F.array_join(F.filter(F.transform(lines, read), lambda x: ~x.isin("", "•")), "\n")
 
 
 def char_count(c) -> Column:
@@ -173,14 +148,10 @@ def char_count(c) -> Column:
 
 
 def word_count(c) -> Column:
-    """Number of pieces when the blank-trimmed text is split on white-space runs.
-
-    Newlines are not trimmed and empty pieces count, so ``"Hello\\n\\n"``
-    counts two words and the empty string one.
-    """
-    text = _col(c)
+    """Number of words, which are runs without white space; 0 for an empty text."""
+    words = F.filter(F.split(_col(c), WS + "+", -1), lambda w: w != "")
     # Tested for NULL first: size() of NULL is -1 when ANSI mode is off.
-    return F.when(text.isNotNull(), F.size(F.split(trim_blank(text), WS + "+", -1))).cast("long")
+    return F.when(_col(c).isNotNull(), F.size(words)).cast("long")
 
 
 def mentions_term(c, term: str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions import char_count, html_unescape, strip_html, word_count
+from jobtrail.functions import char_count, html_unescape, plain_text, word_count
 
 CONTENT_COLUMNS = ["content_hash", "first_seen_dt", "content", "departments", "offices"]
 TEXT_COLUMNS = [
@@ -58,7 +58,7 @@ def content_text(content: DataFrame) -> DataFrame:
     body is not carried forward."""
     cleaned = content.select(
         "content_hash", "first_seen_dt", "departments", "offices",
-        strip_html("content").alias("content_text"),
+        plain_text("content").alias("content_text"),
     )
     return cleaned.select(
         "content_hash", "first_seen_dt", "departments", "offices", "content_text",

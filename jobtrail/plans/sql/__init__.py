@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from importlib import resources
 
+from jobtrail.functions.text import HTML_ENTITIES
+
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
@@ -16,25 +18,14 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-# Entities decoded by one layer of unescaping, in replacement order.
-_ENTITIES = [
-    ("&lt;", "'<'"), ("&gt;", "'>'"), ("&quot;", "'\"'"), ("&#34;", "'\"'"),
-    ("&#39;", "chr(39)"), ("&apos;", "chr(39)"),("&nbsp;", "' '"), ("&#160;", "' '"),
-    ("&mdash;", "chr(8212)"), ("&ndash;", "chr(8211)"), ("&rsquo;", "chr(8217)"),
-    ("&lsquo;", "chr(8216)"), ("&ldquo;", "chr(8220)"), ("&rdquo;", "chr(8221)"),
-    ("&hellip;", "chr(8230)"), ("&bull;", "chr(8226)"), ("&middot;", "chr(183)"),
-    ("&trade;", "chr(8482)"), ("&reg;", "chr(174)"), ("&copy;", "chr(169)"),
-    ("&deg;", "chr(176)"), ("&amp;", "'&'"),
-]
-
-
 def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
 def _unescape(expr: str) -> str:
-    for entity, char in _ENTITIES:
-        expr = f"replace({expr}, '{entity}', {char})"
+    for entity, char in HTML_ENTITIES:
+        literal = char.replace("'", "''")
+        expr = f"replace({expr}, '{entity}', '{literal}')"
     return expr
 
 
@@ -60,6 +51,6 @@ def _expand_unescape(text: str) -> str:
 def load(name: str) -> str:
     """The reference SQL of one query, with shared CTEs filled in."""
     text = _read(name)
-    for fragment in ("observations", "lifecycle", "plain_text", "mart_core", "daily_latest"):
+    for fragment in ("observations", "lifecycle", "mart_core", "daily_latest"):
         text = text.replace("{" + fragment + "}", _read("_" + fragment).strip())
     return _expand_unescape(text)

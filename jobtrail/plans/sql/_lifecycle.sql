@@ -1,22 +1,16 @@
--- Shared CTE `lifecycle` over `obs`: spans per job id, the board of the latest
--- observation, and closure by a later successful fetch of that board.
-ranked AS (
-    SELECT job_id, company_slug, dt,
-           row_number() OVER (PARTITION BY job_id ORDER BY dt DESC, extracted_at DESC, run_id DESC) AS rn,
-           min(dt) OVER (PARTITION BY job_id) AS first_seen,
-           max(dt) OVER (PARTITION BY job_id) AS last_seen
-    FROM obs
+-- Shared CTE `lifecycle` over `obs`: each posting's first and last date, the
+-- board it was last seen on, and whether that board was fetched later.
+board_reach AS (
+    SELECT slug, max(CAST(timezone('UTC', extracted_at::TIMESTAMPTZ) AS DATE)) AS reached
+    FROM run_log WHERE status LIKE 'ok%' GROUP BY slug
 ),
-spans AS (
-    SELECT job_id, company_slug, first_seen, last_seen FROM ranked WHERE rn = 1
+last_sightings AS (
+    SELECT job_id, min(dt) AS first_seen,
+           max({'dt': dt, 'at': extracted_at, 'run': run_id, 'board': company_slug}) AS sighting
+    FROM obs GROUP BY job_id
 ),
 lifecycle AS (
-    SELECT sp.job_id, sp.company_slug, sp.first_seen, sp.last_seen,
-           EXISTS (
-               SELECT 1 FROM run_log AS r
-               WHERE r.slug = sp.company_slug
-                 AND r.status IN ('ok', 'ok_empty')
-                 AND CAST(timezone('UTC', r.extracted_at::TIMESTAMPTZ) AS DATE) > sp.last_seen
-           ) AS is_closed
-    FROM spans AS sp
+    SELECT job_id, sighting.board AS company_slug, first_seen, sighting.dt AS last_seen,
+           coalesce(reached > sighting.dt, false) AS is_closed
+    FROM last_sightings LEFT JOIN board_reach ON slug = sighting.board
 )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.functions import (
-    char_count, content_hash, html_unescape, split_locations, strip_html, word_count,
+    char_count, content_hash, html_unescape, split_locations, plain_text, word_count,
     parse_instant, utc_date, week_start,
 )
 
@@ -65,27 +65,25 @@ def test_html_unescape(spark, raw, decoded):
 
 
 @pytest.mark.parametrize("html,text,chars,words", [
-    ("&amp;lt;p&amp;gt;Hello&amp;lt;/p&amp;gt;", "Hello\n\n", 7, 2),
-    ("<ul><li>A</li><li>B</li></ul>", "\n- A\n- B\n\n", 10, 6),
-    ("a<script>x</script>b", "a b", 3, 2),
-    ("<script>x", "x", 1, 1),
-    ("a<!-- c -->b<BR/>c", "a b\nc", 5, 3),
-    ('a<br class="x">b', "ab", 2, 1),
-    ("<tr><td>a</td><td>b</td></tr>", "a b\n\n", 5, 3),
-    ("<p>a</p><p></p><p>b</p>", "a\n\nb\n\n", 6, 3),
-    ("1 &amp;lt; 2 &amp;gt; 0", "1 0", 3, 2),
-    ("1 &amp;amp;lt; 2", "1 < 2", 5, 3),
+    ("&amp;lt;p&amp;gt;Hello&amp;lt;/p&amp;gt;", "Hello", 5, 1),
+    ("Skills:<ul><li>A b</li>\n <LI class='x'>C</LI><li></li></ul>", "Skills:\n• A b\n• C", 17, 6),
+    ("a<script>if (x) {}</script>b <style>p</style>c", "a b c", 5, 3),
+    ("a<!-- <p>no</p> -->b<BR/>c<br class='x'>d", "a b\nc\nd", 7, 4),
+    ("<tr><td>a</td><td>b</td></tr>", "a\nb", 3, 2),
+    ("<p>two\n words</p>\n\n<p> </p><p><b>bo</b>ld</p>", "two words\nbold", 14, 3),
+    ("5 &amp;amp;lt; 6 and 7 &lt; 8", "5 < 6 and 7 < 8", 15, 7),
     ("a\u200bb\u00a0c", "ab c", 4, 2),
-    ("", "", 0, 1),
+    ("<pre>x</pre><preface>y", "x\ny", 3, 2),
+    ("", "", 0, 0),
 ])
-def test_strip_html_and_counts(spark, html, text, chars, words):
-    df = spark.createDataFrame([(html,)], "v string").select(strip_html("v").alias("t"))
+def test_plain_text_and_counts(spark, html, text, chars, words):
+    df = spark.createDataFrame([(html,)], "v string").select(plain_text("v").alias("t"))
     row = df.select("t", char_count("t").alias("c"), word_count("t").alias("w")).first()
     assert (row["t"], row["c"], row["w"]) == (text, chars, words)
 
 
-def test_strip_html_null(spark):
-    assert one(spark, strip_html, None) is None
+def test_plain_text_null(spark):
+    assert one(spark, plain_text, None) is None
 
 
 def test_instants_keep_their_offset_and_dates_are_utc(spark):

@@ -39,7 +39,7 @@ def test_split_locations_matches_rule(spark, texts):
 def test_word_count_matches_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(word_count("t")).collect()]
-    assert got == [len(re.split(r"[ \t\n\f\r]+", t.strip(TRIM_CHARS))) for t in texts]
+    assert got == [len(re.findall(r"[^ \t\n\f\r]+", t)) for t in texts]
 
 
 def python_hash(title, content, location, departments, offices, url):

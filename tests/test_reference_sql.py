@@ -17,10 +17,6 @@ JOB_MODULES = [
     "jobtrail.streaming.jobs",
 ]
 
-# Columns that are not part of the comparison: the build instant.
-VOLATILE = {"marts_job_postings": ("dbt_updated_at",)}
-
-
 def find_job(name: str):
     for module_name in JOB_MODULES:
         try:
@@ -42,4 +38,4 @@ LONG_RUNNING = {"warehouse_daily_replay"}
 def test_job_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = find_job(name)(spark, folder)
-    assert_same(df, duck(folder), sql.load(name), drop=VOLATILE.get(name, ()))
+    assert_same(df, duck(folder), sql.load(name))
