@@ -10,6 +10,7 @@ writes them before deriving anything else).
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -39,6 +40,18 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         return exc.code, ""
 
 
+def one_line_object(body: str) -> str:
+    """A reply's JSON object with all its fields on one line.
+
+    Any other reply, such as an HTML page, a list or a text cut short, is an
+    error: taken for an empty board, it would close all its postings.
+    """
+    reply = json.loads(body)
+    if not isinstance(reply, dict):
+        raise ValueError(f"the reply is no JSON object but {type(reply).__name__}")
+    return json.dumps(reply, ensure_ascii=False, separators=(",", ":"))
+
+
 def board_urls(seeds: DataFrame, url_template: str) -> DataFrame:
     """The URL of every verified seed entry; ``{slug}`` in the template is
     replaced by the slug as stored.  A slug listed twice is fetched twice."""
@@ -48,10 +61,14 @@ def board_urls(seeds: DataFrame, url_template: str) -> DataFrame:
 
 def fetch_boards(seeds: DataFrame, url_template: str, transport: Transport = http_get,
                  timeout: float = REQUEST_TIMEOUT, tasks: int | None = None) -> DataFrame:
-    """One fetch per verified board: (slug, url, http_status, payload, error, fetched_at)."""
-    urls = board_urls(seeds, url_template)
-    if tasks:
-        urls = urls.repartition(tasks)
+    """One fetch per verified board: (slug, url, http_status, payload, error, fetched_at).
+
+    ``payload`` is the reply's JSON object on one line.  Boards are dealt to
+    ``tasks`` tasks, by default four for each core of the session, because
+    fetches mostly wait.
+    """
+    tasks = tasks or 4 * seeds.sparkSession.sparkContext.defaultParallelism
+    urls = board_urls(seeds, url_template).repartition(tasks)
 
     def fetch_batches(batches):
         for batch in batches:
@@ -61,15 +78,16 @@ def fetch_boards(seeds: DataFrame, url_template: str, transport: Transport = htt
                 try:
                     status, body = transport(url, timeout)
                     if status == 200:
-                        payload = body
+                        payload = one_line_object(body)
                     else:
                         error = f"HTTP {status}"
                 except Exception as exc:
                     error = f"{type(exc).__name__}: {exc}"
                 rows.append((slug, url, status, payload, error,
-                             _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)))
+                             _dt.datetime.now(_dt.timezone.utc)))
             yield pd.DataFrame(rows, columns=["slug", "url", "http_status", "payload", "error",
-                                              "fetched_at"]).astype({"http_status": "Int32"})
+                                              "fetched_at"]).astype(
+                                                  {"http_status": "Int32", "fetched_at": "datetime64[us, UTC]"})
 
     return urls.mapInPandas(fetch_batches, FETCH_SCHEMA)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -63,3 +64,21 @@ def test_crawl_run_feeds_the_warehouse(spark):
     assert log.where(F.col("status") == "failed").count() == 2
     raw_text = spark.read.text(f"{root}/extracted").where(F.col("value").contains('"extra"')).count()
     assert raw_text == 2
+
+
+def test_broken_replies_fail_and_close_nothing(spark):
+    # Made-up replies: an HTML page, a list, a text cut short and an indented object.
+    bodies = {"page": "<html>Busy</html>", "list": "[]", "cut": '{"jobs": [{"id"', "tall": json.dumps({"jobs": [{"id": 7, "title": "é"}]}, indent=2)}
+    boards = spark.createDataFrame([(b, True) for b in bodies], "slug string, verified boolean")
+    root = tempfile.mkdtemp(prefix="crawl-")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Prague")
+    try:
+        run_crawl(spark, boards, "{slug}", root, transport=lambda url, timeout: (200, bodies[url]))
+        log = {r["slug"]: r for r in raw_archive.read_run_log(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {k: r["status"] for k, r in log.items()} == {"page": "failed", "list": "failed", "cut": "failed", "tall": "ok"}
+    late = datetime.now(timezone.utc) - datetime.fromisoformat(log["tall"]["logged_at"])
+    assert 0 <= late.total_seconds() < 600
+    assert [r["job_id"] for r in models.stg_job_snapshots(raw_archive.read_snapshots(spark, root)).collect()] == [7]
