@@ -31,10 +31,18 @@ def stream_table(spark: SparkSession, folder: str, name: str, *, glob: str | Non
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the table's Parquet files in ``folder`` as a file stream.
 
-    ``glob`` selects the files (default ``<name>.parquet``); the schema is
+    The table is one file ``<name>.parquet`` or a folder of that name with part
+    files; ``glob`` selects other files in ``folder`` instead.  The schema is
     taken from the files already present.
     """
-    pattern = glob or f"{name}.parquet"
+    if glob is None:
+        # A pattern, because a stream takes a single file only by a pattern.
+        path = f"{folder.rstrip('/')}/{name}.parque[t]"
+        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
+    pattern = glob
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

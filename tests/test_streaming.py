@@ -136,3 +136,12 @@ def test_listing_windows_count_late_files(spark, medium_dir):
         F.count("*").alias("observations"), F.count_distinct("job_id").alias("postings")).toDF(
         "company", "window_start", "observations", "postings")
     assert spark_rows(result) == spark_rows(exact.select(*result.columns))
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, medium_dir):
+    from jobtrail.streaming import jobs
+    folder = tempfile.mkdtemp(prefix="parts-")
+    spark.read.parquet(f"{medium_dir}/run_log.parquet").repartition(3).write.parquet(f"{folder}/run_log.parquet")
+    for job in (jobs.streaming_run_log_summary, jobs.streaming_board_status):
+        whole = job(spark, medium_dir)
+        assert spark_rows(job(spark, folder), whole.columns) == spark_rows(whole, whole.columns)
