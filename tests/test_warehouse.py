@@ -134,3 +134,15 @@ def test_whitespace_variants_and_daily_content_diff(spark):
     diff = content_load_diff(spark, snaps, tempfile.mkdtemp(prefix="diff-")).collect()
     assert [(r["full_content"], r["daily_content"], r["same_collapsed"]) for r in diff] == \
         [("a  b", "a b", True)]
+
+
+def test_builds_pass_while_no_posting_was_ever_stored(spark):
+    from tests.builders import job, log_row, run_log, snapshot, snapshots
+    log = run_log(spark, [log_row("r1", "a", "2024-09-02T05:00:00+00:00", "ok_empty", 0), log_row("r2", "a", "2024-09-03T05:00:00+00:00", "ok", 1)])
+    first = snapshot("r1", "a", "2024-09-02T05:00:00+00:00", [], "2024-09-02")
+    second = snapshot("r2", "a", "2024-09-03T05:00:00+00:00", [job(1)], "2024-09-03")
+    wh = fresh(spark)
+    wh.advance(snapshots(spark, [first]), log)
+    assert wh.read("marts_job_postings").isEmpty()
+    wh.advance(snapshots(spark, [first, second]), log)
+    assert [r["job_id"] for r in wh.read("marts_job_postings").collect()] == [1]
