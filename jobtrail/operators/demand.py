@@ -203,8 +203,11 @@ def stub_postings(mart: DataFrame, max_words: int = STUB_MAX_WORDS) -> DataFrame
 CURRENCY_SYMBOLS = {"€": "EUR", "$": "USD", "£": "GBP"}
 CURRENCY_CODES = ["EUR", "USD", "GBP", "CHF", "SEK", "NOK", "DKK", "PLN", "CZK", "CAD", "AUD"]
 
-_AMOUNT = "\\d{1,3}(?:[ ,.\\u00a0']\\d{3})*(?:[.,]\\d+)?\\s*[kK]?"
-_CUR = "(?:[€$£]|" + "|".join(CURRENCY_CODES) + ")"
+# An amount with or without separators between thousands, never part of a
+# longer number; a currency code is a word of its own.
+_AMOUNT = ("(?<![\\d.,])(?:\\d{1,3}(?:[ ,.\\u00a0']\\d{3})+|\\d+)(?!\\d)(?:[.,]\\d{1,2}(?!\\d))?"
+           "(?:\\s?[kK]\\b)?")
+_CUR = "(?:[€$£]|\\b(?:" + "|".join(CURRENCY_CODES) + ")\\b)"
 SALARY_PATTERN = (
     f"(?i)({_CUR})?\\s?({_AMOUNT})\\s*(?:-|–|—|to|bis|až)\\s*({_CUR})?\\s?({_AMOUNT})\\s?({_CUR})?"
     "(?:\\s*(?:per|/|a)\\s*(year|yr|annum|month|mo|hour|hr))?"

@@ -1,11 +1,8 @@
 """Duplicate bodies: exact copies across URLs, white-space variants, hash
 collisions and near copies.
 
-Near copies use MinHash with banding.  Each body's 5-word shingles get a
-fixed number of min-hash values; bands of those values are equi-join keys,
-so candidate pairs come from a shuffle join on band keys and never from
-pairing every body of a group.  Candidates are then scored with their exact
-Jaccard similarity, so no reported pair has a wrong score.
+Near copies are found by an exact join on the rarest of each body's 5-word
+shingles, which any similar enough body must share.
 """
 
 from __future__ import annotations
@@ -15,14 +12,11 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions import body_key
 from jobtrail.functions.text import WS
+from jobtrail.storage import cut_lineage
 
-# MinHash banding: BANDS bands of ROWS hash values each.  A pair with Jaccard
-# J becomes a candidate with probability 1 - (1 - J**ROWS)**BANDS: above
-# 0.9999 at J = 0.9, about 0.27 at J = 0.5 and 0.02 at J = 0.3.
-BANDS = 10
-ROWS = 5
 SHINGLE_WORDS = 5
-MIN_JACCARD = 0.7
+# Jaccard similarity from which two bodies are near copies.
+MIN_JACCARD = 0.9
 
 
 def cross_board_duplicates(obs: DataFrame) -> DataFrame:
@@ -81,44 +75,46 @@ def shingles(body) -> F.Column:
     return F.array_distinct(windows)
 
 
-def minhash_signature(shingle_set) -> F.Column:
-    """BANDS * ROWS min-hash values of a shingle set, one seeded hash each.
-
-    One pass over the shingles folds each shingle's seeded hashes into the
-    running minima, so the shingle array is evaluated once per body.
-    """
-    seeds = F.sequence(F.lit(0), F.lit(BANDS * ROWS - 1))
-    start = F.array_repeat(F.lit(2**63 - 1), BANDS * ROWS)
-    return F.aggregate(
-        shingle_set, start,
-        lambda acc, s: F.zip_with(acc, F.transform(seeds, lambda seed: F.xxhash64(s, seed)),
-                                  lambda x, y: F.least(x, y)))
-
-
 def near_duplicate_pairs(bodies: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
-    """Pairs of versions (hash_a < hash_b) whose bodies' shingle sets have
+    """All pairs of versions (hash_a < hash_b) whose bodies' shingle sets have
     Jaccard similarity of at least ``min_jaccard``, with the exact value.
 
     ``bodies`` has content_hash and content (one row per hash, NULL bodies
-    are dropped).
+    are dropped).  Equal sets are collapsed first.  A set of n shingles that is
+    similar enough to another shares at least ``min_jaccard * n`` of them, so
+    in any common order the two share one among their first
+    ``n - ceil(min_jaccard * n) + 1``.  With the rarest shingles first, few
+    other sets meet there.
     """
-    sets = bodies.where(F.col("content").isNotNull()).select(
-        "content_hash", shingles(F.col("content")).alias("sh"))
-    signed = sets.select("content_hash", minhash_signature(F.col("sh")).alias("sig"))
-    banded = signed.select(
-        "content_hash",
-        F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(BANDS - 1)),
-            lambda b: F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)))).alias("band", "key"))
-    a = banded.select(F.col("content_hash").alias("hash_a"), "band", "key")
-    b = banded.select(F.col("content_hash").alias("hash_b"), "band", "key")
-    candidates = (a.join(b, ["band", "key"], "inner")
-                  .where(F.col("hash_a") < F.col("hash_b"))
-                  .select("hash_a", "hash_b").distinct())
-    left = sets.select(F.col("content_hash").alias("hash_a"), F.col("sh").alias("sa"))
-    right = sets.select(F.col("content_hash").alias("hash_b"), F.col("sh").alias("sb"))
-    scored = candidates.join(left, "hash_a").join(right, "hash_b").select(
-        "hash_a", "hash_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
-        .alias("jaccard"))
-    return scored.where(F.col("jaccard") >= min_jaccard)
+    sets = cut_lineage(bodies.where(F.col("content").isNotNull()).select(
+        "content_hash", F.sort_array(F.transform(shingles(F.col("content")), F.md5)).alias("sh")))
+    keyed = sets.select("content_hash", F.md5(F.array_join("sh", "")).alias("set_id"))
+    distinct_sets = sets.join(
+        keyed.groupBy("set_id").agg(F.min("content_hash").alias("content_hash")), "content_hash")
+    tokens = distinct_sets.select("set_id", F.explode("sh").alias("token"))
+    rarity = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ordered = tokens.join(rarity, "token", "left").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "token"))).alias("sh"))
+    size = F.size("sh")
+    # The small term keeps a product such as 0.9 * 10 from being rounded up.
+    prefix = F.slice("sh", 1, (size - F.ceil(min_jaccard * size - 1e-9) + 1).cast("int"))
+    opening = ordered.select("set_id", size.alias("size"), F.explode(prefix).alias("t")).where("t.sets > 1")
+    left = opening.select(F.col("set_id").alias("set_a"), F.col("size").alias("size_a"), "t")
+    right = opening.select(F.col("set_id").alias("set_b"), F.col("size").alias("size_b"), "t")
+    candidates = left.join(right, "t").where(
+        (F.col("set_a") < F.col("set_b"))
+        & (F.least("size_a", "size_b") >= min_jaccard * F.greatest("size_a", "size_b") - 1e-9)
+    ).select("set_a", "set_b").distinct()
+    whole = distinct_sets.select("set_id", "sh")
+    common = F.size(F.array_intersect("sa", "sb"))
+    similar = (candidates
+               .join(whole.toDF("set_a", "sa"), "set_a").join(whole.toDF("set_b", "sb"), "set_b")
+               .select("set_a", "set_b", (common / (F.size("sa") + F.size("sb") - common)).alias("jaccard"))
+               .where(F.col("jaccard") >= min_jaccard))
+    equal = keyed.groupBy("set_id").count().where("count > 1").select(
+        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("jaccard"))
+    members = keyed.select(F.col("set_id").alias("set_a"), F.col("content_hash").alias("one")).join(
+        similar.unionByName(equal), "set_a").join(
+        keyed.select(F.col("set_id").alias("set_b"), F.col("content_hash").alias("other")), "set_b")
+    return members.where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other"))).select(
+        F.least("one", "other").alias("hash_a"), F.greatest("one", "other").alias("hash_b"), "jaccard")

@@ -145,38 +145,11 @@ def board_fetch_health(raw_log: DataFrame) -> DataFrame:
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str,
                       quantiles: dict[str, float]) -> DataFrame:
-    """Exact percentiles per group with linear interpolation: the q-percentile
-    of sorted x1..xn is the value at position 1 + q(n - 1).
-
-    Positions are computed without gathering a group in one task: rows are
-    range-partitioned by (group, value), so a very large group spans many
-    partitions; each partition numbers its own rows, and prefix sums of the
-    small (partition, group) counts turn those numbers into exact positions.
-    Only the two neighbours of each wanted position are kept.
-    """
-    rows = df.select(*keys, value).repartitionByRange(*keys, value).withColumn(
-        "part", F.spark_partition_id())
-    local = Window.partitionBy("part", *keys).orderBy(value)
-    numbered = rows.withColumn("local_pos", F.row_number().over(local))
-    counts = rows.groupBy("part", *keys).agg(F.count(F.lit(1)).alias("c"))
-    before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "part", *keys,
-        F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"),
-        F.sum("c").over(Window.partitionBy(*keys)).alias("n"))
-    placed = numbered.join(offsets, ["part", *keys]).withColumn(
-        "pos", F.col("offset") + F.col("local_pos"))
-    picks = []
-    for name, q in quantiles.items():
-        at = F.lit(1.0) + F.lit(q) * (F.col("n") - 1)
-        lo, hi = F.floor(at), F.ceil(at)
-        frac = at - lo
-        picks.append(F.sum(F.when(F.col("pos") == lo, F.col(value) * (1 - frac)).otherwise(0.0)
-                           + F.when(F.col("pos") == hi, F.col(value) * frac).otherwise(0.0))
-                     .alias(name))
-    return placed.groupBy(*keys).agg(
+    """Exact percentiles per group with linear interpolation, the group's size
+    and its greatest value.  Equal values are counted before the shuffle."""
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        *picks,
+        *[F.percentile(value, q).alias(name) for name, q in quantiles.items()],
         F.max(value).alias(f"max_{value}"),
     )
 

@@ -269,3 +269,26 @@ def test_board_migration_of_made_up_posting(spark):
                  for r in board_migrations(obs).collect())
     assert got == [(7, "new-slug", "2024-01-03", "2024-01-03", 2),
                    (7, "old-slug", "2024-01-01", "2024-01-02", 2)]
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("Pay: €50000 - €70000 a year", [("EUR", 50000, 70000)]),
+    ("$120000-$150000", [("USD", 120000, 150000)]),
+    ("80000 to 95000 USD", [("USD", 80000, 95000)]),
+    ("£40k–£55k", [("GBP", 40000, 55000)]),
+    ("CZK 60 000 - 80 000 per month", [("CZK", 60000, 80000)]),
+    ("5 - 10 audits in 2020-2024", []),
+])
+def test_salary_ranges(spark, text, expected):
+    mart = spark.createDataFrame([(1, "a", text)], "job_id long, company_slug string, content_text string")
+    found = demand.salary_mentions(mart).collect()
+    assert [(r["currency"], r["salary_min"], r["salary_max"]) for r in found] == expected
+
+
+def test_long_path_of_identities_is_one_component(spark):
+    from jobtrail.operators.graph import connected_components
+    # Ids rise from both ends of the path to its middle.
+    path = [*range(0, 1200, 2), *range(1199, 0, -2)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(x,) for x in path], "node long")
+    assert connected_components(nodes, edges).select("label").distinct().collect() == [(0,)]
