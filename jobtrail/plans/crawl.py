@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.operators.runs import failure_gate, verified_seeds
 from jobtrail.sources import raw_archive
-from jobtrail.sources.fetch import Transport, fetch_boards, fetch_status, http_get
+from jobtrail.sources.fetch import Transport, board_urls, fetch_status, fetch_urls, http_get
 
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -42,10 +42,12 @@ def _manifest(spark: SparkSession, run_id: str, started: str, expected: int, sta
 
 def run_crawl(spark: SparkSession, seeds: DataFrame, url_template: str, root: str, *,
               transport: Transport = http_get, run_id: str | None = None,
-              started_at: _dt.datetime | None = None, tasks: int | None = None) -> DataFrame:
+              started_at: _dt.datetime | None = None, tasks: int | None = None,
+              urls: DataFrame | None = None) -> DataFrame:
     """Run one extraction into the archive under ``root`` and return its
     summary: (run_id, expected_companies, logged_companies, failed_companies,
-    run_failed).  ``run_failed`` is the exit status."""
+    run_failed).  ``run_failed`` is the exit status.  ``urls`` (slug, url) takes
+    the place of the template where boards have addresses of their own."""
     run_id = run_id or str(uuid.uuid4())
     started_at = started_at or _dt.datetime.now(_dt.timezone.utc)
     started = started_at.astimezone(_dt.timezone.utc).isoformat()
@@ -54,7 +56,8 @@ def run_crawl(spark: SparkSession, seeds: DataFrame, url_template: str, root: st
     raw_archive.write_manifests(_manifest(spark, run_id, started, expected, "running"), root)
 
     staging = f"{root}/runs/fetched/run_id={run_id}"
-    fetch_status(fetch_boards(seeds, url_template, transport, tasks=tasks)).write.mode(
+    urls = board_urls(seeds, url_template) if urls is None else urls
+    fetch_status(fetch_urls(urls, transport, tasks=tasks)).write.mode(
         "overwrite").parquet(staging)
     fetched = spark.read.parquet(staging)
 

@@ -61,14 +61,20 @@ def board_urls(seeds: DataFrame, url_template: str) -> DataFrame:
 
 def fetch_boards(seeds: DataFrame, url_template: str, transport: Transport = http_get,
                  timeout: float = REQUEST_TIMEOUT, tasks: int | None = None) -> DataFrame:
-    """One fetch per verified board: (slug, url, http_status, payload, error, fetched_at).
+    """One fetch per verified board; see :func:`fetch_urls`."""
+    return fetch_urls(board_urls(seeds, url_template), transport, timeout, tasks)
+
+
+def fetch_urls(urls: DataFrame, transport: Transport = http_get,
+               timeout: float = REQUEST_TIMEOUT, tasks: int | None = None) -> DataFrame:
+    """One fetch per row of (slug, url): (slug, url, http_status, payload, error, fetched_at).
 
     ``payload`` is the reply's JSON object on one line.  Boards are dealt to
     ``tasks`` tasks, by default four for each core of the session, because
     fetches mostly wait.
     """
-    tasks = tasks or 4 * seeds.sparkSession.sparkContext.defaultParallelism
-    urls = board_urls(seeds, url_template).repartition(tasks)
+    tasks = tasks or 4 * urls.sparkSession.sparkContext.defaultParallelism
+    urls = urls.repartition(tasks)
 
     def fetch_batches(batches):
         for batch in batches:
