@@ -1,12 +1,16 @@
-"""Command line: build the warehouse or write one report.
+"""Command line: crawl boards, copy the archive, build the warehouse or write one report.
 
-    python -m jobtrail build  --archive DIR --warehouse DIR [--since YYYY-MM-DD]
-    python -m jobtrail replay --archive DIR --warehouse DIR
+    python -m jobtrail crawl  --seeds FILE --url TEMPLATE --archive DIR
+    python -m jobtrail sync   --archive DIR --remote DIR --results DIR
+    python -m jobtrail build  --archive DIR --warehouse DIR [--json] [--since YYYY-MM-DD]
+    python -m jobtrail replay --archive DIR --warehouse DIR [--json]
     python -m jobtrail report NAME --archive DIR --out DIR
 
-``--archive`` is a folder with the crawler's tables as Parquet
-(``board_snapshots.parquet``, ``run_log.parquet`` ...).  The Spark session
-comes from the environment (``spark-submit`` settings or defaults).
+``crawl`` and ``sync`` work on the raw JSON archive, which ``build`` and
+``replay`` read with ``--json``.  Otherwise ``--archive`` is a folder with the
+crawler's tables as Parquet (``board_snapshots.parquet``, ``run_log.parquet``
+...).  ``crawl`` exits with 1 when most boards failed.  The Spark session comes
+from the environment (``spark-submit`` settings or defaults).
 """
 
 from __future__ import annotations
@@ -18,8 +22,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from jobtrail.plans import crawl_jobs, report_jobs, warehouse_jobs
+from jobtrail.plans.crawl import run_crawl
 from jobtrail.plans.warehouse import Warehouse
-from jobtrail.sources import tables
+from jobtrail.sources import raw_archive, tables
+from jobtrail.sources.sync import sync_archive
 from jobtrail.streaming import jobs as streaming_jobs
 
 JOB_MODULES = (warehouse_jobs, crawl_jobs, report_jobs, streaming_jobs)
@@ -36,6 +42,14 @@ def find_report(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="jobtrail", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
+    crawl = sub.add_parser("crawl", help="fetch every verified board into the raw archive")
+    crawl.add_argument("--seeds", required=True, help="JSON seed list")
+    crawl.add_argument("--url", required=True, help="board address with {slug} in it")
+    crawl.add_argument("--archive", required=True)
+    sync = sub.add_parser("sync", help="copy raw files that the remote archive lacks")
+    sync.add_argument("--archive", required=True)
+    sync.add_argument("--remote", required=True)
+    sync.add_argument("--results", required=True, help="where each copy's outcome is written")
     build = sub.add_parser("build", help="advance the warehouse from its high-water marks")
     build.add_argument("--archive", required=True)
     build.add_argument("--warehouse", required=True)
@@ -43,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     replay = sub.add_parser("replay", help="build the warehouse one snapshot date at a time")
     replay.add_argument("--archive", required=True)
     replay.add_argument("--warehouse", required=True)
+    for reads_archive in (build, replay):
+        reads_archive.add_argument("--json", action="store_true", help="the archive holds raw JSON files")
     report = sub.add_parser("report", help="write one report as Parquet")
     report.add_argument("name")
     report.add_argument("--archive", required=True)
@@ -50,10 +66,23 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"jobtrail-{args.command}").getOrCreate()
+    if args.command == "crawl":
+        seeds = raw_archive.read_seed_list(spark, args.seeds)
+        summary = run_crawl(spark, seeds, args.url, args.archive).first()
+        print(f"{summary['failed_companies']} of {summary['logged_companies']} boards failed")
+        return int(summary["run_failed"])
+    if args.command == "sync":
+        summary = sync_archive(spark, args.archive, args.remote, args.results).first()
+        print(f"{summary['to_upload']} files copied, {summary['to_skip']} there already")
+        return 0
     if args.command in ("build", "replay"):
         wh = Warehouse(spark, args.warehouse)
-        snapshots = tables.board_snapshots(spark, args.archive)
-        raw_log = tables.run_log(spark, args.archive)
+        if args.json:
+            snapshots = raw_archive.read_snapshots(spark, args.archive)
+            raw_log = raw_archive.read_run_log(spark, args.archive)
+        else:
+            snapshots = tables.board_snapshots(spark, args.archive)
+            raw_log = tables.run_log(spark, args.archive)
         if args.command == "build":
             wh.advance(snapshots, raw_log, since=args.since)
         else:

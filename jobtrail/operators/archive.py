@@ -38,22 +38,23 @@ def archive_listing(local: DataFrame, pattern: str = CANDIDATE_PATTERN) -> DataF
 
 
 def sync_plan(local: DataFrame, remote: DataFrame, pattern: str = CANDIDATE_PATTERN,
-              mutable: str = MUTABLE_PATTERN) -> DataFrame:
+              mutable: str | None = MUTABLE_PATTERN) -> DataFrame:
     """``upload`` when a candidate is absent remotely, or is a manifest whose
     checksum differs; ``skip`` otherwise.  Logs and snapshots are write-once,
-    so a changed one is still skipped."""
+    so a changed one is still skipped.  Without ``mutable`` every file is
+    write-once, and no checksum is looked at."""
     candidates = archive_listing(local, pattern).select("path", "md5")
-    remote_md5 = remote.select("path", F.col("md5").alias("remote_md5"))
+    remote_md5 = remote.select("path", F.col("md5").alias("remote_md5"), F.lit(True).alias("stored"))
     joined = candidates.join(remote_md5, "path", "left")
-    upload = (F.col("remote_md5").isNull()
-              | (F.col("path").rlike(mutable)
-                 & ~F.col("md5").eqNullSafe(F.col("remote_md5"))))
+    upload = F.col("stored").isNull()
+    if mutable:
+        upload |= F.col("path").rlike(mutable) & ~F.col("md5").eqNullSafe(F.col("remote_md5"))
     return joined.select(
         "path", F.when(upload, F.lit("upload")).otherwise(F.lit("skip")).alias("action"))
 
 
 def sync_summary(local: DataFrame, remote: DataFrame, copy_results: DataFrame | None = None,
-                 pattern: str = CANDIDATE_PATTERN, mutable: str = MUTABLE_PATTERN) -> DataFrame:
+                 pattern: str = CANDIDATE_PATTERN, mutable: str | None = MUTABLE_PATTERN) -> DataFrame:
     """One row of counts for one sync.  ``copy_results`` (path, ok) holds the
     outcome of each attempted copy; without it nothing was attempted.
 

@@ -223,14 +223,15 @@ def _amount(text) -> F.Column:
     return F.when(thousands, value * 1000).otherwise(value)
 
 
-def salary_mentions(mart: DataFrame) -> DataFrame:
+def salary_mentions(texts: DataFrame, keep: tuple[str, ...] = ("job_id", "company_slug")) -> DataFrame:
     """Salary ranges advertised in plain-text bodies, with currency, bounds
-    and pay period when stated.  A range needs a currency on either bound."""
-    found = mart.select(
-        "job_id", "company_slug",
+    and pay period when stated, beside the columns ``keep``.  A range needs a
+    currency on either bound."""
+    found = texts.select(
+        *keep,
         F.posexplode(F.regexp_extract_all("content_text", F.lit(SALARY_PATTERN), 0)).alias("mention_no", "raw"))
     parts = found.select(
-        "job_id", "company_slug", "mention_no", "raw",
+        *keep, "mention_no", "raw",
         *[F.regexp_extract("raw", SALARY_PATTERN, i).alias(f"g{i}") for i in range(1, 7)])
     symbol = F.create_map(*[x for k, v in CURRENCY_SYMBOLS.items() for x in (F.lit(k), F.lit(v))])
     cur_text = F.coalesce(*[F.when(F.col(g) != "", F.col(g)) for g in ("g1", "g3", "g5")])
@@ -239,7 +240,7 @@ def salary_mentions(mart: DataFrame) -> DataFrame:
               .when(F.lower("g6").isin("month", "mo"), F.lit("month"))
               .when(F.lower("g6").isin("hour", "hr"), F.lit("hour")))
     out = parts.select(
-        "job_id", "company_slug", F.col("mention_no").cast("long").alias("mention_no"),
+        *keep, F.col("mention_no").cast("long").alias("mention_no"),
         currency.alias("currency"),
         _amount(F.col("g2")).alias("salary_min"),
         _amount(F.col("g4")).alias("salary_max"),
@@ -248,7 +249,6 @@ def salary_mentions(mart: DataFrame) -> DataFrame:
     return out.where(F.col("currency").isNotNull() & (F.col("salary_min") <= F.col("salary_max")))
 
 
-
 def weekly_board_churn(lifecycle_df: DataFrame) -> DataFrame:
     """Per board and week: postings whose span touches the week, postings
     first seen in it, closed postings last seen in it, and the net change.

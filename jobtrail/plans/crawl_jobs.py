@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.operators import archive, runs
 from jobtrail.sources import raw_archive, tables
+from jobtrail.sources.sync import copy_planned
 from jobtrail.storage import fresh_folder
 
 
@@ -65,9 +66,16 @@ def archive_listing(spark: SparkSession, folder: str) -> DataFrame:
     return archive.archive_listing(tables.local_files(spark, folder))
 
 
-def archive_upload_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Upload or skip for each candidate local file."""
-    return archive.sync_plan(tables.local_files(spark, folder), tables.remote_objects(spark, folder))
+def archive_upload_sync(spark: SparkSession, folder: str, local_root: str | None = None,
+                        remote_root: str | None = None) -> DataFrame:
+    """Upload or skip for each candidate local file.  With the two roots that
+    the listings describe, the uploads are copied too, and a failed copy raises
+    ``SyncFailed``."""
+    local, remote = tables.local_files(spark, folder), tables.remote_objects(spark, folder)
+    if local_root and remote_root:
+        copy_planned(spark, local, remote, local_root, remote_root, fresh_folder(spark, "copied_files"),
+                     pattern=archive.CANDIDATE_PATTERN, mutable=archive.MUTABLE_PATTERN)
+    return archive.sync_plan(local, remote)
 
 
 def archive_sync_summary(spark: SparkSession, folder: str) -> DataFrame:

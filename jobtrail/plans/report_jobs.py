@@ -182,8 +182,14 @@ def stub_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Salary ranges and currencies advertised in posting bodies."""
-    return demand.salary_mentions(_mart(spark, folder))
+    """Salary ranges and currencies advertised in any version of a posting's
+    body, with the first and last date of the version on that board."""
+    snapshots = _snapshots(spark, folder)
+    text = models.int_job_content(models.stg_job_content(snapshots))
+    listed = models.stg_job_snapshots(snapshots).groupBy("job_id", "company_slug", "content_hash").agg(
+        F.min("dt").alias("first_seen"), F.max("dt").alias("last_seen"))
+    # Each text is searched once, however many postings share it.
+    return listed.join(demand.salary_mentions(text, keep=("content_hash",)), "content_hash")
 
 
 # -- duplicates and sketches ---------------------------------------------------------

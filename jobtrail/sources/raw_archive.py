@@ -40,6 +40,10 @@ SNAPSHOT_DIR = "extracted"
 RUN_LOG_DIR = "runs/log"
 MANIFEST_DIR = "runs/manifests"
 
+# The files that the writers below leave.  Each gets a name of its own, so none
+# is ever rewritten in place.
+ARCHIVE_FILES = f"^({SNAPSHOT_DIR}/.*\\.gz|({RUN_LOG_DIR}|{MANIFEST_DIR})/.*\\.json)$"
+
 
 # -- writers -----------------------------------------------------------------------
 
@@ -134,9 +138,10 @@ def stored_reply_counts(snapshots: DataFrame) -> DataFrame:
 
 # -- file listings -----------------------------------------------------------------
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, *, checksums: bool = True) -> DataFrame:
     """Every non-empty file under ``root`` as (path, md5, bytes) with the path
-    relative to ``root`` and the MD5 as base64 of the raw digest.
+    relative to ``root`` and the MD5 as base64 of the raw digest.  Without
+    ``checksums`` the MD5 is NULL and no file's content is read.
 
     Spark's file listing skips names starting with ``_`` or ``.``, and empty
     files carry no content to hash.
@@ -145,6 +150,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     relative = F.regexp_replace("path", "^.*?\\Q" + root.rstrip("/") + "/\\E", "")
     return files.select(
         relative.alias("path"),
-        F.base64(F.unhex(F.md5("content"))).alias("md5"),
+        (F.base64(F.unhex(F.md5("content"))) if checksums else F.lit(None).cast("string")).alias("md5"),
         F.col("length").alias("bytes"),
     )

@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.operators.archive import CANDIDATE_PATTERN, MUTABLE_PATTERN, sync_plan, sync_summary
-from jobtrail.sources.raw_archive import list_files
+from jobtrail.operators.archive import sync_plan, sync_summary
+from jobtrail.sources.raw_archive import ARCHIVE_FILES, list_files
+from jobtrail.storage import cut_lineage
 
 Copier = Callable[[str, str, str], None]
 
@@ -32,10 +33,10 @@ def copy_between_folders(source_root: str, target_root: str, path: str) -> None:
 
 def copy_uploads(plan: DataFrame, source_root: str, target_root: str,
                  copier: Copier = copy_between_folders, tasks: int | None = None) -> DataFrame:
-    """Copy every ``upload`` path of the plan; one (path, ok, error) row each."""
-    uploads = plan.where(F.col("action") == "upload").select("path")
-    if tasks:
-        uploads = uploads.repartition(tasks)
+    """Copy every ``upload`` path of the plan; one (path, ok, error) row each.
+    The copies are spread over ``tasks``, by default four for each core."""
+    tasks = tasks or 4 * plan.sparkSession.sparkContext.defaultParallelism
+    uploads = plan.where(F.col("action") == "upload").select("path").repartition(tasks)
 
     def copy_batches(batches):
         for batch in batches:
@@ -58,13 +59,28 @@ class SyncFailed(RuntimeError):
 
 
 def sync_archive(spark: SparkSession, local_root: str, remote_root: str, results_path: str, *,
-                 pattern: str = CANDIDATE_PATTERN, mutable: str = MUTABLE_PATTERN,
+                 pattern: str = ARCHIVE_FILES, mutable: str | None = None,
                  copier: Copier = copy_between_folders) -> DataFrame:
-    """List both sides, copy what the plan uploads, store each copy's outcome
-    under ``results_path`` and return the summary row.  Raises
-    ``SyncFailed`` when any copy failed."""
-    local = list_files(spark, local_root)
-    remote = list_files(spark, remote_root)
+    """List both sides, copy what is missing, store each copy's outcome under
+    ``results_path`` and return the summary row.  Raises ``SyncFailed`` when any
+    copy failed.
+
+    The default ``pattern`` takes the files of this library's raw archive.  For
+    archives that rewrite files in place, ``mutable`` says which; they are
+    copied again when their checksum changes, for which all files are read.
+    """
+    local = list_files(spark, local_root, checksums=bool(mutable))
+    remote = list_files(spark, remote_root, checksums=bool(mutable))
+    return copy_planned(spark, local, remote, local_root, remote_root, results_path,
+                        pattern=pattern, mutable=mutable, copier=copier)
+
+
+def copy_planned(spark: SparkSession, local: DataFrame, remote: DataFrame, local_root: str,
+                 remote_root: str, results_path: str, *, pattern: str, mutable: str | None,
+                 copier: Copier = copy_between_folders) -> DataFrame:
+    """``sync_archive`` for two listings that exist already."""
+    # The summary reads both listings after the copies: keep them as they are now.
+    local, remote = cut_lineage(local), cut_lineage(remote)
     plan = sync_plan(local, remote, pattern, mutable)
     copy_uploads(plan, local_root, remote_root, copier).write.mode("overwrite").parquet(results_path)
     results = spark.read.parquet(results_path)

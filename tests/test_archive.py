@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from jobtrail.plans import crawl_jobs
 from jobtrail.sources import raw_archive, sync, tables
 from tests.compare import spark_rows
 
@@ -62,6 +63,29 @@ def test_sync_copies_then_skips(spark, small_dir):
     assert second["to_upload"] == 0 and second["to_skip"] == first["to_upload"]
 
 
+def test_sync_takes_the_archives_own_files_by_default(spark, small_dir):
+    local, remote, results = write_small_archive(spark, small_dir), tempfile.mkdtemp(), tempfile.mkdtemp()
+    done = sync.sync_archive(spark, local, remote, f"{results}/1").first()
+    assert done["to_upload"] == raw_archive.list_files(spark, local).count() and done["not_candidates"] == 0
+    assert sync.sync_archive(spark, local, remote, f"{results}/2").first()["to_upload"] == 0
+
+
+def test_upload_sync_copies_between_listed_roots(spark):
+    # Made-up listings and files: one snapshot is missing remotely, and the
+    # manifest differs there.
+    folder, local, remote = (tempfile.mkdtemp() for _ in range(3))
+    for root, texts in ((local, {"runs/a.meta.json": "new", "extracted/a.json.gz": "x"}), (remote, {"runs/a.meta.json": "old"})):
+        for path, text in texts.items():
+            os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
+            with open(os.path.join(root, path), "w") as fh:
+                fh.write(text)
+    raw_archive.list_files(spark, local).write.parquet(tables.table_path(folder, "local_files"))
+    raw_archive.list_files(spark, remote).write.parquet(tables.table_path(folder, "remote_objects"))
+    plan = crawl_jobs.archive_upload_sync(spark, folder, local, remote)
+    assert {(r["path"], r["action"]) for r in plan.collect()} == {("runs/a.meta.json", "upload"), ("extracted/a.json.gz", "upload")}
+    assert spark_rows(raw_archive.list_files(spark, remote)) == spark_rows(raw_archive.list_files(spark, local))
+
+
 def test_sync_fails_when_a_copy_fails(spark, small_dir):
     local = write_small_archive(spark, small_dir)
     remote = tempfile.mkdtemp(prefix="remote-")
