@@ -199,18 +199,19 @@ def stub_postings(mart: DataFrame, max_words: int = STUB_MAX_WORDS) -> DataFrame
         "is_closed")
 
 
-# Currencies recognised in salary ranges, by symbol or ISO code.
-CURRENCY_SYMBOLS = {"€": "EUR", "$": "USD", "£": "GBP"}
+# Currencies recognised in salary ranges, by symbol or ISO code.  Plain text keeps
+# the entities of symbols as they are written.
+CURRENCY_SYMBOLS = {"€": "EUR", "$": "USD", "£": "GBP", "&euro;": "EUR", "&pound;": "GBP"}
 CURRENCY_CODES = ["EUR", "USD", "GBP", "CHF", "SEK", "NOK", "DKK", "PLN", "CZK", "CAD", "AUD"]
 
 # An amount with or without separators between thousands, never part of a
 # longer number; a currency code is a word of its own.
 _AMOUNT = ("(?<![\\d.,])(?:\\d{1,3}(?:[ ,.\\u00a0']\\d{3})+|\\d+)(?!\\d)(?:[.,]\\d{1,2}(?!\\d))?"
            "(?:\\s?[kK]\\b)?")
-_CUR = "(?:[€$£]|\\b(?:" + "|".join(CURRENCY_CODES) + ")\\b)"
+_CUR = "(?:[€$£]|&euro;|&pound;|\\b(?:" + "|".join(CURRENCY_CODES) + ")\\b)"
 SALARY_PATTERN = (
     f"(?i)({_CUR})?\\s?({_AMOUNT})\\s*(?:-|–|—|to|bis|až)\\s*({_CUR})?\\s?({_AMOUNT})\\s?({_CUR})?"
-    "(?:\\s*(?:per|/|a)\\s*(year|yr|annum|month|mo|hour|hr))?"
+    "(?:\\s*(?:gross\\s+)?(?:per|/|a)\\s*(year|yr|annum|month|mo|hour|hr))?"
 )
 
 

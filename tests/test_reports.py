@@ -204,12 +204,13 @@ def test_salary_ranges_in_made_up_text(spark):
             (2, "acme", "Salary 60k–80k EUR a year"),
             (3, "acme", "We pay USD 40 to 55 per hour"),
             (4, "acme", "Join 5 - 10 people, no currency here"),
-            (5, "acme", None)]
+            (5, "acme", None),
+            (6, "acme", "Salary range: &euro;58,000–&euro;75,000 gross per year — plus equity")]
     mart = spark.createDataFrame(rows, "job_id long, company_slug string, content_text string")
     got = {r["job_id"]: (r["currency"], r["salary_min"], r["salary_max"], r["period"])
            for r in demand.salary_mentions(mart).collect()}
     assert got == {1: ("EUR", 50000.0, 70000.0, "year"), 2: ("EUR", 60000.0, 80000.0, "year"),
-                   3: ("USD", 40.0, 55.0, "hour")}
+                   3: ("USD", 40.0, 55.0, "hour"), 6: ("EUR", 58000.0, 75000.0, "year")}
 
 
 def test_stub_postings_are_short_bodies(spark, medium_dir):
