@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from jobtrail.llm.words import Alphabet, Words, annotate, labelled_sample, pieces, span_hashes, text_bytes
 
 TRAINING_ROWS = 20_000
-"""Labelled texts that the grammar's weights are learned from at most."""
+"""Toxic texts, and as many others, that the grammar's weights are learned from
+at most."""
 STEMS = 5_000
 """Learned insult stems, the most telling first."""
 STEM_BYTES = (4, 5, 6, 7)
-LEAST_TEXTS = 8
+CHANCE = 0.001
+"""A stem is learned if, were it no insult, its texts would be toxic so often
+with at most this probability (Chernoff's bound).  One text alone never shows
+it: where toxic texts are rare, each of their rare words would pass."""
 LEAST_WEIGHT = 1.5
 
 # Words with a role in the grammar: English, German, French and Spanish.
@@ -109,9 +113,12 @@ def parse(texts: pa.Array, grammar: Grammar) -> np.ndarray:
 
 
 def train_grammar(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = TRAINING_ROWS) -> Grammar:
-    """Learn insult stems and the weights of roles from at most ``rows``
-    labelled texts.  Without labelled texts every score is 0.5."""
-    chosen = F.broadcast(labelled_sample(labels, key, label, rows))
+    """Learn insult stems and the weights of roles from at most ``rows`` toxic
+    texts and ``rows`` others, so that rare toxic ones aren't lost among the
+    others.  Scores keep to the share of toxic texts among all labelled ones.
+    Without labelled texts every score is 0.5."""
+    is_toxic = F.col(label).cast("double") > 0.5
+    chosen = F.broadcast(labelled_sample(labels.where(is_toxic), key, label, rows).unionByName(labelled_sample(labels.where(~is_toxic), key, label, rows)))
     texts = docs.select(key, text).join(chosen, key).select("label", F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +133,15 @@ def train_grammar(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", te
                     values = [found.view(np.int64), toxic.astype(np.int64), np.bincount(place, minlength=len(found))]
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in values], ["stem", "toxic", "texts"])
 
-    sizes = {r["toxic"]: r["count"] for r in chosen.groupBy((F.col("label") > 0.5).alias("toxic")).count().collect()}
+    usable = labels.select(F.col(key), F.col(label).cast("double").alias("label")).dropna()
+    labelled = {r["toxic"]: r["count"] for r in usable.groupBy((F.col("label") > 0.5).alias("toxic")).count().collect()}
+    sizes = [min(rows, labelled.get(x, 0)) for x in (False, True)]
     toxic, texts_in = F.sum("toxic"), F.sum("texts")
-    odds = F.log((F.col("toxic") + 0.5) / (sizes.get(True, 0) + 1)) - F.log((F.col("texts") - F.col("toxic") + 0.5) / (sizes.get(False, 0) + 1))
+    others, share = F.col("texts") - F.col("toxic"), (sizes[True] + 0.5) / (sum(sizes) + 1)
+    odds = F.log((F.col("toxic") + 0.5) / (sizes[True] + 1)) - F.log((others + 0.5) / (sizes[False] + 1))
+    surprise = F.col("toxic") * F.log(F.col("toxic") / F.col("texts") / share) + F.when(others > 0, others * F.log(others / F.col("texts") / (1 - share))).otherwise(0.0)
     counted = texts.mapInArrow(count, "stem bigint, toxic bigint, texts bigint").groupBy("stem").agg(toxic.alias("toxic"), texts_in.alias("texts"))
-    telling = counted.where(F.col("toxic") >= LEAST_TEXTS).withColumn("weight", odds).where(F.col("weight") >= LEAST_WEIGHT)
+    telling = counted.where(F.col("toxic") > 1).withColumn("weight", odds).where((F.col("weight") >= LEAST_WEIGHT) & (surprise >= -np.log(CHANCE)))
     stems = telling.orderBy(F.desc("weight"), "stem").limit(STEMS).select("stem", "weight").toPandas()
     hashes = stems["stem"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
@@ -139,6 +150,8 @@ def train_grammar(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", te
     sample = annotate(texts, ["label"], "text", "found array<double>", lambda t: [pa.array(list(parse(t, shared.value)), pa.list_(pa.float64()))]).toPandas()
     if len(sample):
         grammar.parts = _fit(np.stack(sample["found"].to_list()), sample["label"].to_numpy() > 0.5)
+        if all(sizes):  # undo what choosing each label by itself did to their shares
+            grammar.parts[-1] += np.log(labelled[True] / sizes[True]) - np.log(labelled[False] / sizes[False])
     return grammar
 
 

@@ -82,6 +82,18 @@ def test_insults_are_learned_and_weighed_by_clause(spark):
     assert score[1] > 0.5 > max(score[2], score[3], score[4])
 
 
+def test_few_toxic_texts_among_many_teach_insults(spark):
+    # Made-up comments; "zonkle" plays the insult.
+    plain = [f"the {w} went home {n} times, and then it slept" for w in "cat dog cow hen pig fox owl ant bee elk".split() for n in range(40)]
+    rude = [f"you zonkle, go {w}" for w in "away home there back on".split()]
+    rows = [(i, t, int(i >= len(plain))) for i, t in enumerate(plain + rude)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    grammar = toxicity.train_grammar(docs.drop("toxic"), docs.select("doc_id", "toxic"), rows=100)
+    scores = toxicity.score_toxicity(docs, grammar, keep=["toxic"]).toPandas()
+    assert scores.score[scores.toxic == 1].min() > 10 * scores.score[scores.toxic == 0].max()
+    assert scores.score[scores.toxic == 0].mean() < 0.02
+
+
 def test_models_without_labels_say_half(spark, odd):
     none = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
     assert {r["score"] for r in toxicity.score_toxicity(odd, toxicity.train_grammar(odd, none), keep=[]).collect()} == {0.5}
