@@ -31,17 +31,29 @@ def rotate_perspectives(turns: DataFrame, *, dialogue: str = "conv_id", order: s
     and number of ``chars`` of its content with the closing marker, and whether
     to ``train`` on it.
 
+    Every participant of the dialogue gets each of its parts, also those in
+    which they are silent.  A part opens with the narrators' turns of all
+    earlier parts, so instructions hold throughout; these count in ``n_turns``.
+
     Turns go by number, then speaker, then text; equal rows count once.  Turns
-    without a number form a part of their own, numbered null.  A turn without
+    without a number form a part of their own, numbered null, which opens with
+    the narrators' turns of all others.  A turn without
     a speaker is told by ``unknown``, who is no participant, like narrators,
     whose turns stay ``system``.  A null text is rendered as an empty one.  A
-    part without any participant gives no row.
+    dialogue without any participant gives no row.
     """
     told = F.struct(F.col(order).alias("turn"), F.col(speaker).alias("speaker"), F.col(text).alias("text"))
     parts = turns.select(F.col(dialogue).alias("dialogue"), F.floor(F.col(order) / part_turns).alias("part"), told.alias("told"))
-    whole = parts.groupBy("dialogue", "part").agg(F.array_sort(F.collect_set("told")).alias("told"))
-    speakers = F.array_sort(F.array_except(F.array_distinct(F.filter("told.speaker", lambda x: x.isNotNull())), F.array(*map(F.lit, narrators)).cast("array<string>")))
-    seen = whole.withColumn("perspective", F.explode(speakers))
+    everyone = parts.groupBy("dialogue").agg(F.collect_set(F.struct("part")).alias("parts"), F.collect_set("told.speaker").alias("speakers"))
+    long = everyone.where(F.size("parts") > 1)
+    members = long.select("dialogue", F.explode("parts.part").alias("part"), "speakers")
+    narrated = parts.where(F.col("told.speaker").isin(*narrators) & F.col("part").isNotNull()).withColumnRenamed("part", "own")
+    later = narrated.join(long.select("dialogue", F.explode("parts.part").alias("part")), "dialogue").where("part IS NULL OR part > own")
+    rows = parts.unionByName(later.select("dialogue", "part", F.col("told").alias("before")), allowMissingColumns=True).unionByName(members, allowMissingColumns=True)
+    whole = rows.groupBy("dialogue", "part").agg(*(F.array_sort(F.collect_set(c)).alias(c) for c in ("before", "told")), F.first("speakers", ignorenulls=True).alias("speakers"))
+    present = F.filter(F.coalesce("speakers", F.array_distinct("told.speaker")), lambda x: x.isNotNull())
+    speakers = F.array_sort(F.array_except(present, F.array(*map(F.lit, narrators)).cast("array<string>")))
+    seen = whole.select("dialogue", "part", F.concat("before", "told").alias("told"), F.explode(speakers).alias("perspective"))
 
     def head(turn: Column) -> Column:
         own, narrated = turn["speaker"].eqNullSafe(F.col("perspective")), turn["speaker"].isin(*narrators)

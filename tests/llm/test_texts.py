@@ -113,6 +113,19 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [m["train"] for m in found[1, "ann"]["masks"]] == [False, True, False, True, False]
 
 
+def test_long_dialogues_keep_speakers_and_instructions(spark):
+    # A made-up chat in parts of two turns; each speaker is silent in some part.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "system", "Be brief."), (1, 4, "ann", "Bye"), (1, None, "bob", "Oh")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), part_turns=2).collect()
+    found = {(r["part"], r["perspective"]): r for r in rows}
+    assert len(rows) == 8 and set(found) == {(p, s) for p in (0, 1, 2, None) for s in ("ann", "bob")}
+    kind, brief = "<|start|>system\nBe kind.<|end|>\n", "<|start|>system\nBe brief.<|end|>\n"
+    assert found[1, "ann"]["text"] == kind + "<|start|>user name=bob\nHello<|end|>\n" + brief
+    assert found[2, "bob"]["text"] == kind + brief + "<|start|>user name=ann\nBye<|end|>\n"
+    assert found[None, "bob"]["text"] == kind + brief + "<|start|>assistant\nOh<|end|>\n"
+    assert [m["train"] for m in found[2, "ann"]["masks"]] == [False, False, True]
+
+
 @pytest.mark.parametrize("block_tokens", [1, 3, 100])
 def test_token_files_are_cut_at_separators(spark, tmp_path, block_tokens):
     files = {"a": [5, 6, 7, 0, 0, 8, 0], "b": [1, 2, 3, 4, 5, 6, 7], "c": [], "d": [0]}
