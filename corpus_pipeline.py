@@ -27,8 +27,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id."""
-    first = jaccard_join.similar_documents(docs).where("doc_id = component_id").select("doc_id")
+    """Of each group of similar documents the one with the smallest id.
+    Documents are similar if they share four fifths of their runs of five words."""
+    first = jaccard_join.similar_documents(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 

@@ -14,12 +14,13 @@ On a cluster the join runs in four steps:
 3. Each cluster is joined exactly with its token-group matrix.
 4. Connected components of links and copies name the result.
 
-Sixteen keys of two min-hashes miss a pair with similarity 0.85 with a
-probability of about 1e-9.
+There are as many keys of two min-hashes as it takes to miss a pair at the
+wanted similarity with a probability of about 1e-9: sixteen at 0.85.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,21 +35,36 @@ from jobtrail.storage import stored
 
 SHINGLE = 4
 PERCENT = 85
-KEYS = 16
+MISSED = 2e-9
+"""Probability at most that a pair at the wanted similarity shares no key."""
 SKETCH = 64
-FOLLOW, NEAR = 0.7, 0.55
-"""A set at least 0.7 alike to a leader follows it, and one at least 0.55
-alike is linked to it.  If x follows a leader and y is 0.85 alike to x, then
-by the triangle inequality of the Jaccard distance y is 0.55 alike to it."""
+FOLLOW = 0.7
+"""A set at least so alike to a leader follows it; :func:`near_limit` says from
+where on a set is linked to it."""
 GROUP = 64
 CLUSTER_TOKENS = 300_000
 """Tokens of a cluster's sets that are joined at once, about; a larger cluster
 is cut into parts, and every two parts meet in a task of their own."""
 
-_SEEDS = np.random.Generator(np.random.PCG64(9)).integers(1, 1 << 63, (SKETCH, 2), dtype=np.uint64) | np.uint64(1)
 _OWNER_BITS = 16
 
 
+def key_count(percent: int) -> int:
+    """How many keys of two min-hashes miss hardly any pair."""
+    both = (percent / 100) ** 2
+    return math.ceil(math.log(MISSED) / math.log1p(-both)) if both < 1 else 1
+
+
+def near_limit(percent: int) -> float:
+    """If x follows a leader and y is ``percent`` alike to x, then by the
+    triangle inequality of the Jaccard distance y is so alike to the leader."""
+    return FOLLOW + percent / 100 - 1
+
+
+def _seeds(n: int) -> np.ndarray:
+    return np.random.Generator(np.random.PCG64(9)).integers(1, 1 << 63, (n, 2), dtype=np.uint64) | np.uint64(1)
+
+
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as 48-bit hashes in a row, and where each
     text's begin; a text of fewer words is one shingle."""
@@ -69,25 +85,25 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _prints(texts: pa.Array, size: int) -> list[pa.Array]:
+def _prints(texts: pa.Array, size: int, n_keys: int) -> list[pa.Array]:
     """The size of each text's set, two hashes of the whole set, a sketch of
     one byte for each min-hash, and the keys."""
     tokens, first = shingle_sets(texts, size)
     counts = np.diff(first)
-    some, n = np.flatnonzero(counts), len(texts)
-    least, both = np.zeros((SKETCH, n), np.uint64), np.zeros((2, n), np.uint64)
+    some, n, seeds = np.flatnonzero(counts), len(texts), _seeds(max(SKETCH, 2 * n_keys))
+    least, both = np.zeros((len(seeds), n), np.uint64), np.zeros((2, n), np.uint64)
     if len(some):
-        for k, (flip, odd) in enumerate(_SEEDS):
+        for k, (flip, odd) in enumerate(seeds):
             least[k, some] = np.minimum.reduceat((tokens ^ flip >> np.uint64(16)) * odd, first[some])
         for k in range(2):
-            both[k, some] = np.add.reduceat(mixed(tokens + _SEEDS[k, 0]), first[some])
+            both[k, some] = np.add.reduceat(mixed(tokens + seeds[k, 0]), first[some])
     least = mixed(least)
-    keys = mixed(least[: 2 * KEYS : 2] * np.uint64(3) + least[1 : 2 * KEYS : 2] + np.arange(KEYS, dtype=np.uint64)[:, None]).T
-    listed = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * KEYS), pa.array(keys.ravel().view(np.int64)))
-    return [pa.array(counts), pa.array(both[0].view(np.int64)), pa.array(both[1].view(np.int64)), _binary(least.T.astype(np.uint8)), listed]
+    keys = mixed(least[: 2 * n_keys : 2] * np.uint64(3) + least[1 : 2 * n_keys : 2] + np.arange(n_keys, dtype=np.uint64)[:, None]).T
+    listed = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * n_keys), pa.array(keys.ravel().view(np.int64)))
+    return [pa.array(counts), pa.array(both[0].view(np.int64)), pa.array(both[1].view(np.int64)), _binary(least[:SKETCH].T.astype(np.uint8)), listed]
 
 
-def _near_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _near_pairs(table: pa.Table, limit: float) -> Iterator[pa.RecordBatch]:
     """For each key, links that connect all sets which some leader is near."""
     table = table.combine_chunks()
     keys, ids = (table.column(k).to_numpy() for k in (0, 1))
@@ -97,7 +113,7 @@ def _near_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         return
     sketches = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint8).reshape(-1, SKETCH)
     twos = cuts[:-1][sizes == 2]
-    near = twos[(sketches[twos] == sketches[twos + 1]).mean(axis=1) >= NEAR]
+    near = twos[(sketches[twos] == sketches[twos + 1]).mean(axis=1) >= limit]
     left, right = [ids[near]], [ids[near + 1]]
     for start, size in zip(cuts[:-1][sizes > 2], sizes[sizes > 2]):
         order = np.argsort(ids[start : start + size])
@@ -108,7 +124,7 @@ def _near_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
             alike = (own == own[leader]).mean(axis=1)
             free &= alike < FOLLOW
             free[leader] = False
-            met = np.unique(group[alike >= NEAR])
+            met = np.unique(group[alike >= limit])
             if len(met) > 1:
                 group[np.isin(group, met)] = met[0]
         linked = group != np.arange(size)
@@ -178,11 +194,12 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     and one without words have an empty set and are linked with nothing.  Rows
     must have distinct keys.
     """
-    prints = stored(annotate(docs, [key], text, "n_shingles bigint, a bigint, b bigint, sketch binary, keys array<bigint>", lambda t: _prints(t, size)), "shingle_prints").withColumnRenamed(key, "id")
+    n_keys, limit = key_count(percent), near_limit(percent)
+    prints = stored(annotate(docs, [key], text, "n_shingles bigint, a bigint, b bigint, sketch binary, keys array<bigint>", lambda t: _prints(t, size, n_keys)), "shingle_prints").withColumnRenamed(key, "id")
     filled = prints.where("n_shingles > 0")
     copies = filled.groupBy("a", "b").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     sole = filled.join(copies.select("id"), "id", "left_semi")
-    near = by_key(sole.select(F.explode("keys").alias("key"), "id", "sketch"), "key", "src bigint, dst bigint", _near_pairs)
+    near = by_key(sole.select(F.explode("keys").alias("key"), "id", "sketch"), "key", "src bigint, dst bigint", lambda t: _near_pairs(t, limit))
     near = stored(near.distinct(), "near_sets")
     nodes = near.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     clusters = connected_components(nodes, near)

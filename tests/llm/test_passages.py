@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from jobtrail.llm import jaccard_join, substring_dedup
 from jobtrail.llm.decontamination import find_test_passages
 from tests.llm import brute
@@ -64,6 +65,25 @@ def test_similar_documents_are_linked(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute.components(texts, 4, 85)
 
 
+def test_no_link_is_lost_at_lower_limits(spark):
+    # Made-up pairs of texts that share just over half of their runs of words.
+    texts = {}
+    for key in range(0, 120, 2):
+        words = [f"w{key}x{i}" for i in range(100)]
+        texts[key], texts[key + 1] = " ".join(words), " ".join(words[:70] + [f"v{key}x{i}" for i in range(30)])
+    rows = jaccard_join.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), percent=50).collect()
+    expected = brute.components(texts, 4, 50)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
+    assert len({first for _, first in expected.values()}) == 60
+
+
+def test_corpus_keeps_one_of_near_copies(spark):
+    # Made-up texts: the second shares 0.81 of its runs of words with the first.
+    words = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:90] + [f"v{i}" for i in range(10)])), (3, "something else")], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_first_of_similar(spark, docs, "").collect()} == {1, 3}
+
+
 def test_clusters_in_parts_give_the_same_links(docs, texts, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CLUSTER_TOKENS", 600)
     rows = jaccard_join.similar_documents(docs).collect()
