@@ -87,10 +87,9 @@ def train_filters(docs: DataFrame, *, key: str = "doc_id", text: str = "text", l
                 for name in sorted(set(langs)):
                     texts = piece.filter(pa.array([x == name for x in langs])).column(1)
                     found, times = np.unique(grams(*text_bytes(texts))[0], return_counts=True)
-                    often = times > 1
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * int(often.sum()), pa.string()), pa.array(found[often].view(np.int64)), pa.array(times[often])], ["lang", "gram", "times"])
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(times)], ["lang", "gram", "times"])
 
-    counted = sample.mapInArrow(count, "lang string, gram bigint, times bigint").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    counted = sample.mapInArrow(count, "lang string, gram bigint, times bigint").groupBy("lang", "gram").agg(F.sum("times").alias("times")).where("times > 1")
     languages = sorted(known)
     masks = np.zeros((-(-len(languages) // 8), SLOTS), np.uint8)
     for i, name in enumerate(languages):

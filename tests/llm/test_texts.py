@@ -64,6 +64,13 @@ def test_languages_of_held_out_texts(spark, medium_dir, odd):
     assert {r["lang_pred"] for r in language_id.identify_language(odd, filters, keep=["doc_id"]).collect()} == {"und"}
 
 
+def test_filters_dont_depend_on_partitions(spark):
+    rows = [(i, f"the {w} went home and slept", "en") for i, w in enumerate("cat dog cow hen pig fox".split())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    one, many = (language_id.train_filters(docs.repartitionByRange(n, "doc_id")).masks for n in (1, 6))
+    assert one.any() and (one == many).all()
+
+
 def test_quality_of_held_out_texts(spark, medium_dir):
     rows = jobs.quality_scores(spark, medium_dir).where("held_out").join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id").toPandas()
     good, bad = (rows.score[rows.quality == x].to_numpy() for x in (1, 0))
