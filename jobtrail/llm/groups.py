@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
-def by_key(frame: DataFrame, key: str, schema: str, compute: Callable[[pa.Table], Iterable[pa.RecordBatch]]) -> DataFrame:
+def by_key(frame: DataFrame, key: str, schema: str | StructType, compute: Callable[[pa.Table], Iterable[pa.RecordBatch]]) -> DataFrame:
     """Call ``compute`` on tables that hold every row of each of their keys.
 
     The first column is the integer ``key``, never null, and rows come in its
