@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm import byte_bpe, chat_perspectives, decontamination, jaccard_join, language_id, quality_classifier, quality_rules, substring_dedup, toxicity
+from jobtrail.llm import byte_bpe, chat_perspectives, decontamination, jaccard_join, language_id, lattice_model, quality_classifier, quality_rules, substring_dedup, toxicity
 from jobtrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def _remainder(parts: int) -> Column:
@@ -59,6 +60,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def text_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How likely each document is under a model of the other ones' words and of
+    their spelling.  ``tokenizers`` is the folder of vocabularies, by default
+    ``$TOKENIZER_DIR``."""
+    docs, held_out = read_table(spark, folder, "documents"), _remainder(7) == 2
+    lattice = lattice_model.Lattice.from_file(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECES))
+    model = lattice_model.train_model(docs, lattice, where=~held_out)
+    found = lattice_model.score_texts(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "likelihood.n_tokens", "likelihood.n_known", F.lit(model.total).cast("bigint").alias("train_tokens"), "likelihood.base_score", "likelihood.score", "likelihood.lattice")
+
+
 def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by similar sets of word n-grams."""
     return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
