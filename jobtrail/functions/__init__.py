@@ -11,6 +11,7 @@ from jobtrail.functions.dates import (
 )
 from jobtrail.functions.text import (
     body_key,
+    body_words,
     char_count,
     collapse_whitespace,
     collapse_ws_plain,
@@ -25,7 +26,7 @@ from jobtrail.functions.text import (
 )
 
 __all__ = [
-    "audit_stamp", "body_key", "char_count", "collapse_whitespace",
+    "audit_stamp", "body_key", "body_words", "char_count", "collapse_whitespace",
     "collapse_ws_plain", "content_hash", "days_observed", "html_unescape",
     "mentions_term", "parse_instant", "seconds_between", "sorted_names",
     "split_locations", "plain_text", "trim_blank", "utc_date",

@@ -142,6 +142,14 @@ def plain_text(c) -> Column:
     return F.array_join(F.filter(F.transform(lines, read), lambda x: ~x.isin("", "•")), "\n")
 
 
+def body_words(c) -> Column:
+    """All words of an HTML body in order, lower-cased: runs of letters and digits
+    outside tags, however often the body is escaped.  NULL text gives NULL."""
+    html = html_unescape(html_unescape(html_unescape(c)))
+    shown = F.lower(F.regexp_replace(html, "<[^>]*>", " "))
+    return F.regexp_extract_all(shown, F.lit("[\\p{L}\\p{N}]+"), F.lit(0))
+
+
 def char_count(c) -> Column:
     """Length in code points, as a long."""
     return F.length(_col(c)).cast("long")

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.functions import utc_date, parse_instant
-from jobtrail.operators import demand, duplicates, graph, history, learning, sketches
+from jobtrail.operators import data_roles, demand, duplicates, graph, history, learning, replies, search, sketches
 from jobtrail.operators.lifecycle import closure_evidence as _closure_evidence
-from jobtrail.operators.staging import explode_jobs, observations
+from jobtrail.operators.staging import explode_jobs, hashed_bodies, observations
 from jobtrail.plans import models
 from jobtrail.sources import tables
+from jobtrail.storage import fresh_folder
 
 
 def _snapshots(spark, folder):
@@ -81,6 +82,18 @@ def daily_closures(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_closures(_lifecycle(spark, folder))
 
 
+def false_empty_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty replies after which a board's old postings return."""
+    return replies.false_empty_replies(_snapshots(spark, folder))
+
+
+def reply_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and types of the boards' latest answers, and whether stored
+    snapshots declare them."""
+    declared = _snapshots(spark, folder).schema["data"].dataType
+    return replies.schema_drift(tables.read_table(spark, folder, "board_replies"), declared)
+
+
 def stale_open_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Open postings that are open only because their board kept failing."""
     obs = _obs(spark, folder)
@@ -127,6 +140,27 @@ def data_role_share_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return demand.data_role_share_by_week(_obs(spark, folder))
 
 
+def data_role_vocabulary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words set data-role postings apart from others, month by month."""
+    snapshots = _snapshots(spark, folder)
+    return data_roles.vocabulary_by_month(models.stg_job_snapshots(snapshots), models.stg_job_content(snapshots))
+
+
+def data_role_skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which skills data-role postings ask for together."""
+    job = F.col("job")
+    return data_roles.skill_pairs(explode_jobs(_snapshots(spark, folder)).select(
+        job["id"].alias("job_id"), job["title"].alias("title"), job["content"].alias("content")))
+
+
+def posting_search(spark: SparkSession, folder: str, query: str = "analytics engineer dbt snowflake", k: int = 50) -> DataFrame:
+    """The open postings that match a query best.  The index is stored first;
+    ``SearchIndex(spark, root).search`` serves further queries from it."""
+    snapshots = _snapshots(spark, folder)
+    postings = search.open_postings(models.stg_job_snapshots(snapshots), _log(spark, folder), hashed_bodies(snapshots))
+    return search.SearchIndex(spark, fresh_folder(spark, "search_index")).build(postings).search(query, k)
+
+
 def location_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Postings per advertised place, all and still open."""
     return demand.location_demand(_mart(spark, folder))

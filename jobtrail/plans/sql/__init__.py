@@ -51,6 +51,6 @@ def _expand_unescape(text: str) -> str:
 def load(name: str) -> str:
     """The reference SQL of one query, with shared CTEs filled in."""
     text = _read(name)
-    for fragment in ("observations", "lifecycle", "mart_core", "daily_latest"):
+    for fragment in ("observations", "lifecycle", "mart_core", "daily_latest", "words"):
         text = text.replace("{" + fragment + "}", _read("_" + fragment).strip())
     return _expand_unescape(text)
