@@ -79,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
         wh = Warehouse(spark, args.warehouse)
         if args.json:
             snapshots = raw_archive.read_snapshots(spark, args.archive)
-            raw_log = raw_archive.read_run_log(spark, args.archive)
+            raw_log = raw_archive.trusted_log(
+                raw_archive.read_run_log(spark, args.archive), raw_archive.read_set_aside(spark, args.archive))
         else:
             snapshots = tables.board_snapshots(spark, args.archive)
             raw_log = tables.run_log(spark, args.archive)

@@ -40,6 +40,13 @@ def _manifest(spark: SparkSession, run_id: str, started: str, expected: int, sta
         [(run_id, started, expected, status, completed, logged, failed)], raw_archive.MANIFEST_SCHEMA)
 
 
+def fail_unreadable(replies: DataFrame) -> DataFrame:
+    """Give replies whose snapshot line (``value``) no build could read an error.
+    They stay among the run's staged fetches, but never reach the snapshots."""
+    misfit = F.col("error").isNull() & raw_archive.parsed_reply(F.col("value"))["unreadable"].isNotNull()
+    return replies.withColumn("error", F.when(misfit, "the reply's fields have other types than the schema's").otherwise(F.col("error")))
+
+
 def run_crawl(spark: SparkSession, seeds: DataFrame, url_template: str, root: str, *,
               transport: Transport = http_get, run_id: str | None = None,
               started_at: _dt.datetime | None = None, tasks: int | None = None,
@@ -57,19 +64,17 @@ def run_crawl(spark: SparkSession, seeds: DataFrame, url_template: str, root: st
 
     staging = f"{root}/runs/fetched/run_id={run_id}"
     urls = board_urls(seeds, url_template) if urls is None else urls
-    fetch_status(fetch_urls(urls, transport, tasks=tasks)).write.mode(
-        "overwrite").parquet(staging)
+    written_at = F.date_format(F.current_timestamp(), ISO_INSTANT)
+    line = F.concat(
+        F.lit('{"run_id":'), _json_text(F.lit(run_id)),
+        F.lit(',"company":'), _json_text(F.col("slug")),
+        F.lit(',"extracted_at":'), _json_text(written_at),
+        F.lit(',"data":'), F.col("payload"), F.lit("}"))
+    replies = fetch_urls(urls, transport, tasks=tasks).select("*", F.lit(run_date).alias("dt"), line.alias("value"))
+    fetch_status(fail_unreadable(replies)).write.mode("overwrite").parquet(staging)
     fetched = spark.read.parquet(staging)
 
-    stored = fetched.where(F.col("status") != "failed")
-    written_at = F.date_format(F.current_timestamp(), ISO_INSTANT)
-    lines = stored.select(
-        F.lit(run_date).alias("dt"),
-        F.concat(
-            F.lit('{"run_id":'), _json_text(F.lit(run_id)),
-            F.lit(',"company":'), _json_text(F.col("slug")),
-            F.lit(',"extracted_at":'), _json_text(written_at),
-            F.lit(',"data":'), F.col("payload"), F.lit("}")).alias("value"))
+    lines = fetched.where(F.col("status") != "failed").select("dt", "value")
     (lines.write.mode("append").partitionBy("dt").option("compression", "gzip")
      .text(f"{root}/{raw_archive.SNAPSHOT_DIR}"))
 

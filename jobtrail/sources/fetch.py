@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.operators.replies import reply_object
 from jobtrail.operators.runs import verified_seeds
 
 # Seconds a single board request may take.
@@ -41,15 +42,12 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 
 def one_line_object(body: str) -> str:
-    """A reply's JSON object with all its fields on one line.
+    """A reply's JSON object with all its fields on one line of ASCII.
 
     Any other reply, such as an HTML page, a list or a text cut short, is an
     error: taken for an empty board, it would close all its postings.
     """
-    reply = json.loads(body)
-    if not isinstance(reply, dict):
-        raise ValueError(f"the reply is no JSON object but {type(reply).__name__}")
-    return json.dumps(reply, ensure_ascii=False, separators=(",", ":"))
+    return json.dumps(reply_object(body), separators=(",", ":"))
 
 
 def board_urls(seeds: DataFrame, url_template: str) -> DataFrame:
@@ -88,7 +86,8 @@ def fetch_urls(urls: DataFrame, transport: Transport = http_get,
                     else:
                         error = f"HTTP {status}"
                 except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"
+                    # A message may quote half a character from the reply.
+                    error = f"{type(exc).__name__}: {exc}".encode(errors="replace").decode()
                 rows.append((slug, url, status, payload, error,
                              _dt.datetime.now(_dt.timezone.utc)))
             yield pd.DataFrame(rows, columns=["slug", "url", "http_status", "payload", "error",

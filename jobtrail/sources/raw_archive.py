@@ -5,8 +5,9 @@ Writers never overwrite another run's files: snapshots and log rows are
 appended (Spark names every output file uniquely per job), and a run's
 manifest replaces only that run's own partition.  Readers declare their
 schemas, so a field missing from a whole batch of files still reads as NULL
-and no inference pass runs; malformed JSON fails the read instead of
-turning into rows of NULLs.
+and no inference pass runs.  A snapshot that is torn or whose fields have other
+types is set aside, so that it neither stops a build nor passes for an empty
+board; malformed run logs and manifests fail the read.
 """
 
 from __future__ import annotations
@@ -47,14 +48,26 @@ ARCHIVE_FILES = f"^({SNAPSHOT_DIR}/.*\\.gz|({RUN_LOG_DIR}|{MANIFEST_DIR})/.*\\.j
 
 # -- writers -----------------------------------------------------------------------
 
+# The most (run_id, company) keys sent to every task, some 10 MB.
+BROADCAST_KEYS = 200_000
+
+
+def distinct_replies(snapshots: DataFrame) -> DataFrame:
+    """Each reply once.  Only replies whose run and board occur twice are compared
+    as a whole; all others stay where they are."""
+    keys = snapshots.groupBy(F.col("run_id").alias("its_run"), F.col("company").alias("its_company")).count().where("count > 1").drop("count")
+    repeated = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    same = F.col("run_id").eqNullSafe(F.col("its_run")) & F.col("company").eqNullSafe(F.col("its_company"))
+    return snapshots.join(repeated, same, "left_anti").unionByName(snapshots.join(repeated, same, "left_semi").dropDuplicates())
+
+
 def write_snapshots(snapshots: DataFrame, root: str) -> None:
     """Append each distinct reply as one gzip JSON line under ``extracted/dt=...``.
 
     The whole ``data`` struct is serialised, so fields the warehouse never
     reads are kept; a reply delivered twice is written once.
     """
-    distinct = snapshots.dropDuplicates()
-    lines = distinct.select(
+    lines = distinct_replies(snapshots).select(
         "dt", F.to_json(F.struct("run_id", "company", "extracted_at", "data")).alias("value"))
     (lines.write.mode("append").partitionBy("dt").option("compression", "gzip")
      .text(f"{root}/{SNAPSHOT_DIR}"))
@@ -83,16 +96,49 @@ def write_archive(snapshots: DataFrame, raw_log: DataFrame, manifests: DataFrame
 
 # -- readers -----------------------------------------------------------------------
 
+def parsed_reply(line: F.Column) -> F.Column:
+    """A snapshot line as a struct.  Its field ``unreadable`` has the whole line if
+    that is torn or has fields of other types than the schema's."""
+    return F.from_json(line, SNAPSHOT_READ_SCHEMA + ", unreadable string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable"})
+
+
+def _snapshot_lines(spark: SparkSession, root: str, glob: str | None) -> DataFrame:
+    reader = spark.read.schema("value string, dt date")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.text(f"{root}/{SNAPSHOT_DIR}").where("trim(value) != ''")
+
+
 def read_snapshots(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Stored replies with ``dt`` taken from the folder name.
+    """Stored replies with ``dt`` taken from the folder name, without those set
+    aside (:func:`read_set_aside`).
 
     ``glob`` restricts file names (``*.json.gz`` for archives that name one
     file per board and run, which also skips ``.tmp`` leftovers).
     """
-    reader = spark.read.schema(SNAPSHOT_READ_SCHEMA).option("mode", "FAILFAST")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.json(f"{root}/{SNAPSHOT_DIR}")
+    # As a generated row each line is parsed once, however many fields are used.
+    readable = F.filter(F.array(parsed_reply(F.col("value"))), lambda r: r["unreadable"].isNull())
+    return _snapshot_lines(spark, root, glob).select("dt", F.inline(readable)).select("run_id", "company", "extracted_at", "data", "dt")
+
+
+def read_set_aside(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Stored replies that can't be read: (run_id, company, dt, line), with the run
+    and the board as far as the line tells them."""
+    unreadable = F.filter(F.array(parsed_reply(F.col("value"))), lambda r: r["unreadable"].isNotNull())
+    return _snapshot_lines(spark, root, glob).select("dt", F.inline(unreadable)).select("run_id", "company", "dt", F.col("unreadable").alias("line"))
+
+
+def trusted_log(raw_log: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """The run log with ``failed`` for every reply that can't be read, so that the
+    postings missing from it don't count as closed."""
+    unread = set_aside.select("run_id", F.col("company").alias("slug"), F.lit(True).alias("unread")).dropna().distinct()
+    marked = raw_log.join(unread, ["run_id", "slug"], "left")
+    failed = F.col("unread").isNotNull() & (F.col("status") != "failed")
+    return marked.select(
+        "run_id", "extracted_at", "logged_at", "slug",
+        F.when(failed, "failed").otherwise(F.col("status")).alias("status"),
+        F.when(~failed, F.col("job_count")).alias("job_count"),
+        F.when(failed, "the stored reply can't be read").otherwise(F.col("error")).alias("error"))
 
 
 def read_run_log(spark: SparkSession, root: str, path: str = RUN_LOG_DIR,

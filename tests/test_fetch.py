@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.plans.crawl import run_crawl
 from jobtrail.plans import models
+from jobtrail.plans.warehouse import Warehouse
 from jobtrail.sources import raw_archive
 from jobtrail.sources.fetch import fetch_boards, fetch_status
 
@@ -82,3 +83,44 @@ def test_broken_replies_fail_and_close_nothing(spark):
     late = datetime.now(timezone.utc) - datetime.fromisoformat(log["tall"]["logged_at"])
     assert 0 <= late.total_seconds() < 600
     assert [r["job_id"] for r in models.stg_job_snapshots(raw_archive.read_snapshots(spark, root)).collect()] == [7]
+
+
+# Made-up replies that are JSON objects but don't fit the schema, and one that
+# does although half an emoji is in its title.
+ODD_REPLIES = {
+    "half": '{"jobs": [{"id": 7, "title": "Chef \\ud83d"}]}',
+    "text_id": '{"jobs": [{"id": "A-12"}]}',
+    "no_list": '{"jobs": {"a": 1}}',
+    "office": '{"jobs": [{"id": 7, "offices": "Prague"}]}',
+    "huge_id": '{"jobs": [{"id": 123456789012345678901234567890}]}',
+    "not_a_number": '{"jobs": [{"id": NaN}]}',
+}
+
+
+def test_one_odd_reply_stops_nothing_and_closes_nothing(spark, tmp_path):
+    boards = spark.createDataFrame([(b, True) for b in ["good", *ODD_REPLIES]], "slug string, verified boolean")
+    root = str(tmp_path / "archive")
+    for day, replies in ((1, {}), (2, ODD_REPLIES)):
+        run_crawl(spark, boards, "{slug}", root, run_id=f"run-{day}", started_at=datetime(2024, 9, day, tzinfo=timezone.utc),
+                  transport=lambda url, timeout, replies=replies: (200, replies.get(url, json.dumps({"jobs": [{"id": 10 + sorted([*ODD_REPLIES, "good"]).index(url), "title": "Cook"}]}))))
+    log = raw_archive.read_run_log(spark, root)
+    assert {r["slug"] for r in log.where("status = 'failed'").collect()} == set(ODD_REPLIES) - {"half"}
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.full_build(raw_archive.read_snapshots(spark, root), log)
+    closed = {r["company_slug"] for r in wh.read("int_job_lifecycle").where("is_closed").collect()}
+    assert closed == {"half"} and wh.read("int_job_lifecycle").count() == 8
+
+
+def test_odd_replies_of_old_archives_are_set_aside(spark, tmp_path):
+    # Made-up lines as an earlier crawler may have stored them, the last one torn.
+    folder = tmp_path / "extracted" / "dt=2024-09-02"
+    folder.mkdir(parents=True)
+    lines = ['{"run_id":"r","company":"%s","extracted_at":"2024-09-02T05:00:00+00:00","data":%s}' % (b, r) for b, r in ODD_REPLIES.items()]
+    (folder / "part-0.txt").write_text("\n".join([*lines, lines[0][:70]]))
+    root = str(tmp_path)
+    assert {r["company"] for r in raw_archive.read_snapshots(spark, root).collect()} == {"half"}
+    assert raw_archive.read_snapshots(spark, root).select("run_id").count() == 1
+    aside = raw_archive.read_set_aside(spark, root)
+    assert {r["company"] for r in aside.collect()} >= set(ODD_REPLIES) - {"half"} and aside.count() == len(ODD_REPLIES)
+    raw_log = spark.createDataFrame([("r", "a", "b", s, "ok", 1, None) for s in ("half", "office")], raw_archive.RUN_LOG_SCHEMA)
+    assert {r["slug"]: (r["status"], r["job_count"]) for r in raw_archive.trusted_log(raw_log, aside).collect()} == {"half": ("ok", 1), "office": ("failed", None)}
