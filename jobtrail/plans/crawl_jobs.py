@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.operators import archive, runs
 from jobtrail.sources import raw_archive, tables
-from jobtrail.sources.sync import copy_planned
+from jobtrail.sources.sync import copy_planned, sync_archive
 from jobtrail.storage import fresh_folder
 
 
@@ -90,6 +90,17 @@ def archive_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
                                     tables.remote_objects(spark, folder))
 
 
+def archive_backup_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the crawler's tables as a raw archive, copy it to a second folder, and
+    report what each run has there.  Only the copy is read for the report."""
+    root, copy = fresh_folder(spark, "raw_archive"), fresh_folder(spark, "archive_copy")
+    raw_archive.write_archive(
+        tables.board_snapshots(spark, folder), tables.run_log(spark, folder),
+        tables.run_manifests(spark, folder), root)
+    sync_archive(spark, root, copy, fresh_folder(spark, "copied_files"))
+    return raw_archive.archive_contents(spark, copy)
+
+
 def raw_archive_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store snapshots, run-log rows and manifests in the raw archive layout
     under a fresh folder, then read the snapshot folder back: one row per

@@ -151,6 +151,19 @@ def warehouse_incremental_build(spark: SparkSession, folder: str, cut=None) -> D
     return wh.read("stg_job_snapshots")
 
 
+def warehouse_backfill(spark: SparkSession, folder: str, late: _dt.date = _dt.date(2024, 9, 25)) -> DataFrame:
+    """Build without the snapshots of one date, load them afterwards as a late
+    delivery, and return each posting's span in the stored observations."""
+    snapshots = tables.board_snapshots(spark, folder)
+    raw_log = tables.run_log(spark, folder)
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    wh.full_build(snapshots.where(F.col("dt") != F.lit(late)), raw_log)
+    wh.backfill(snapshots, raw_log, [late])
+    dates = wh.read("stg_job_snapshots").groupBy("job_id").agg(F.count_distinct("dt").alias("observed_dates"))
+    return wh.read("int_job_lifecycle").join(dates, "job_id").select(
+        "job_id", "company_slug", "first_seen", "last_seen", "observed_dates", "is_closed")
+
+
 def warehouse_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Advance the warehouse one snapshot date at a time, as the daily schedule
     does, running the checks after each step; return the final lifecycle."""

@@ -12,6 +12,8 @@ board; malformed run logs and manifests fail the read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,9 @@ SNAPSHOT_DIR = "extracted"
 RUN_LOG_DIR = "runs/log"
 MANIFEST_DIR = "runs/manifests"
 
-# The files that the writers below leave.  Each gets a name of its own, so none
-# is ever rewritten in place.
-ARCHIVE_FILES = f"^({SNAPSHOT_DIR}/.*\\.gz|({RUN_LOG_DIR}|{MANIFEST_DIR})/.*\\.json)$"
+# Snapshot and log files.  Each gets a name of its own, so none is ever rewritten
+# in place.  Manifests are: Spark names their files anew each time.
+WRITE_ONCE_FILES = f"^({SNAPSHOT_DIR}/.*\\.gz|{RUN_LOG_DIR}/.*\\.json)$"
 
 
 # -- writers -----------------------------------------------------------------------
@@ -176,6 +178,20 @@ def read_seed_list(spark: SparkSession, path: str) -> DataFrame:
     return doc.select(F.inline("companies"))
 
 
+def archive_contents(spark: SparkSession, root: str) -> DataFrame:
+    """What an archive holds of each run: boards with a snapshot, their postings,
+    log rows, failed ones, and the manifest's status."""
+    replies = read_snapshots(spark, root).groupBy("run_id", "company").agg(F.max(reply_job_count()).alias("jobs"))
+    parts = [
+        replies.select("run_id", F.lit(1).alias("snapshots"), "jobs"),
+        read_run_log(spark, root).select("run_id", F.lit(1).alias("log_rows"), (F.col("status") == "failed").cast("int").alias("failed_rows")),
+        read_manifests(spark, root).select("run_id", F.col("status").alias("manifest_status"))]
+    counts = ("snapshots", "jobs", "log_rows", "failed_rows")
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return rows.groupBy("run_id").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts), F.max("manifest_status").alias("manifest_status"))
+
+
 def stored_reply_counts(snapshots: DataFrame) -> DataFrame:
     """One row per (run_id, company) read back: its date and job count."""
     return snapshots.groupBy("run_id", "company").agg(
@@ -193,7 +209,8 @@ def list_files(spark: SparkSession, root: str, *, checksums: bool = True) -> Dat
     files carry no content to hash.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.regexp_replace("path", "^.*?\\Q" + root.rstrip("/") + "/\\E", "")
+    folder = re.sub("^file:/+", "/", root).rstrip("/")
+    relative = F.regexp_replace("path", f"^.*?\\Q{folder}/\\E", "")
     return files.select(
         relative.alias("path"),
         (F.base64(F.unhex(F.md5("content"))) if checksums else F.lit(None).cast("string")).alias("md5"),

@@ -1,38 +1,47 @@
 """Copy planned raw files to the remote archive and report the sync.
 
 The copy itself is distributed: the paths to upload are spread over tasks
-and each task copies its own files with a pluggable copy function.  The
-default copies between two mounted folders; an object-store client can be
-passed instead.  Each file's outcome is a row, so one failed copy fails the
-sync without hiding the others.
+and each task copies its own files with a pluggable copy function.  The default
+copies between mounted folders and object stores alike.  Each file's outcome is a
+row, so one failed copy fails the sync without hiding the others.
+
+Run manifests change while their run goes on, and Spark gives each version a new
+file name.  So manifests aren't copied by name: one that changed replaces its run's
+manifest in the copy.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
+import posixpath
 from collections.abc import Callable
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from jobtrail.operators.archive import sync_plan, sync_summary
-from jobtrail.sources.raw_archive import ARCHIVE_FILES, list_files
+from jobtrail.sources.raw_archive import MANIFEST_DIR, WRITE_ONCE_FILES, list_files, read_manifests, write_manifests
 from jobtrail.storage import cut_lineage
 
 Copier = Callable[[str, str, str], None]
 
 
-def copy_between_folders(source_root: str, target_root: str, path: str) -> None:
-    """Copy one relative path between two mounted folders."""
-    target = os.path.join(target_root, path)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    shutil.copyfile(os.path.join(source_root, path), target)
+def copy_file(source_root: str, target_root: str, path: str) -> None:
+    """Copy one relative path between two folders, given as paths or addresses.
+    The file gets its name only when it is complete."""
+    source, source_base = fs.FileSystem.from_uri(source_root)
+    target, target_base = fs.FileSystem.from_uri(target_root)
+    folder, name = posixpath.split(posixpath.join(target_base, path))
+    target.create_dir(folder)
+    partial = posixpath.join(folder, f".{name}.partial")
+    fs.copy_files(posixpath.join(source_base, path), partial, source_filesystem=source, destination_filesystem=target)
+    target.move(partial, posixpath.join(folder, name))
 
 
 def copy_uploads(plan: DataFrame, source_root: str, target_root: str,
-                 copier: Copier = copy_between_folders, tasks: int | None = None) -> DataFrame:
+                 copier: Copier = copy_file, tasks: int | None = None) -> DataFrame:
     """Copy every ``upload`` path of the plan; one (path, ok, error) row each.
     The copies are spread over ``tasks``, by default four for each core."""
     tasks = tasks or 4 * plan.sparkSession.sparkContext.defaultParallelism
@@ -58,26 +67,54 @@ class SyncFailed(RuntimeError):
     """At least one planned copy failed."""
 
 
+def _unless_missing(read: Callable[[], DataFrame], otherwise: DataFrame) -> DataFrame:
+    """What is read from a folder, or ``otherwise`` if there is no folder yet."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return otherwise
+
+
 def sync_archive(spark: SparkSession, local_root: str, remote_root: str, results_path: str, *,
-                 pattern: str = ARCHIVE_FILES, mutable: str | None = None,
-                 copier: Copier = copy_between_folders) -> DataFrame:
+                 pattern: str | None = None, mutable: str | None = None,
+                 copier: Copier = copy_file) -> DataFrame:
     """List both sides, copy what is missing, store each copy's outcome under
     ``results_path`` and return the summary row.  Raises ``SyncFailed`` when any
     copy failed.
 
-    The default ``pattern`` takes the files of this library's raw archive.  For
-    archives that rewrite files in place, ``mutable`` says which; they are
-    copied again when their checksum changes, for which all files are read.
+    By default this copies the files and manifests of the library's own raw archive.
+    For archives of another layout, ``pattern`` says which files to copy and
+    ``mutable`` which of them are rewritten in place; those are copied again when
+    their checksum changes, for which all files are read.
     """
     local = list_files(spark, local_root, checksums=bool(mutable))
-    remote = list_files(spark, remote_root, checksums=bool(mutable))
-    return copy_planned(spark, local, remote, local_root, remote_root, results_path,
-                        pattern=pattern, mutable=mutable, copier=copier)
+    remote = _unless_missing(lambda: list_files(spark, remote_root, checksums=bool(mutable)), local.where("false"))
+    if pattern:
+        return copy_planned(spark, local, remote, local_root, remote_root, results_path, pattern=pattern, mutable=mutable, copier=copier)
+    is_manifest = F.col("path").startswith(f"{MANIFEST_DIR}/")
+    summary = copy_planned(spark, local.where(~is_manifest), remote.where(~is_manifest), local_root, remote_root, results_path,
+                           pattern=WRITE_ONCE_FILES, mutable=None, copier=copier)
+    replaced, kept = replace_manifests(spark, local_root, remote_root)
+    return summary.withColumns({"to_upload": F.col("to_upload") + replaced, "to_skip": F.col("to_skip") + kept})
+
+
+def replace_manifests(spark: SparkSession, local_root: str, remote_root: str) -> tuple[int, int]:
+    """Bring the copy's manifests up to date: how many were replaced or added, and
+    how many were the same already.  Manifests that only the copy has stay."""
+    current = read_manifests(spark, local_root)
+    copied = _unless_missing(lambda: read_manifests(spark, remote_root), current.where("false"))
+    changed = cut_lineage(current.subtract(copied))
+    replaced = changed.count()
+    if replaced:
+        write_manifests(changed, remote_root)
+    return replaced, current.count() - replaced
 
 
 def copy_planned(spark: SparkSession, local: DataFrame, remote: DataFrame, local_root: str,
                  remote_root: str, results_path: str, *, pattern: str, mutable: str | None,
-                 copier: Copier = copy_between_folders) -> DataFrame:
+                 copier: Copier = copy_file) -> DataFrame:
     """``sync_archive`` for two listings that exist already."""
     # The summary reads both listings after the copies: keep them as they are now.
     local, remote = cut_lineage(local), cut_lineage(remote)

@@ -147,3 +147,22 @@ def test_scans_of_one_file_per_board_layout(spark):
     manifest = raw_archive.read_manifests(spark, root, path="runs", glob="*.meta.json",
                                           multi_line=True).first()
     assert manifest["status"] == "completed" and manifest["logged_companies"] == 2
+
+
+def test_copy_follows_changed_manifests(spark, small_dir, tmp_path):
+    local, remote, results = write_small_archive(spark, small_dir), str(tmp_path / "copy"), str(tmp_path / "results")
+    first = sync.sync_archive(spark, local, remote, f"{results}/1").first()
+    # Made-up progress: one run is over, and another exists only in the copy.
+    runs = raw_archive.read_manifests(spark, local)
+    run_id = runs.first()["run_id"]
+    over = runs.where(F.col("run_id") == run_id).withColumn("status", F.lit("over"))
+    done = spark.createDataFrame(over.collect(), over.schema)
+    raw_archive.write_manifests(done, local)
+    raw_archive.write_manifests(done.withColumn("run_id", F.lit("old run")), remote)
+    second = sync.sync_archive(spark, local, remote, f"{results}/2").first()
+    assert (second["to_upload"], second["to_skip"]) == (1, first["to_upload"] - 1)
+    assert sync.sync_archive(spark, local, remote, f"{results}/3").first()["to_upload"] == 0
+    states = {r["run_id"]: r["status"] for r in raw_archive.read_manifests(spark, remote).collect()}
+    assert states == {r["run_id"]: r["status"] for r in raw_archive.read_manifests(spark, local).collect()} | {"old run": "over"}
+    assert raw_archive.read_manifests(spark, remote).count() == len(states)
+    assert not [f for _, _, files in os.walk(remote) for f in files if "partial" in f]

@@ -4,6 +4,8 @@ change nothing, and a build stopped part-way recovers."""
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -146,3 +148,25 @@ def test_builds_pass_while_no_posting_was_ever_stored(spark):
     assert wh.read("marts_job_postings").isEmpty()
     wh.advance(snapshots(spark, [first, second]), log)
     assert [r["job_id"] for r in wh.read("marts_job_postings").collect()] == [1]
+
+
+def stored_files(wh: Warehouse, table: str) -> set[str]:
+    return set(wh.spark.read.parquet(wh.path(table)).inputFiles())
+
+
+def test_backfill_rewrites_the_late_date_only(spark, medium_dir):
+    snaps = tables.board_snapshots(spark, medium_dir)
+    log = tables.run_log(spark, medium_dir)
+    late, absent = snaps.select("dt").distinct().orderBy("dt").collect()[7][0], date(2030, 1, 1)
+    wh = fresh(spark)
+    wh.full_build(snaps.where(F.col("dt") != F.lit(late)), log)
+    before = stored_files(wh, "stg_job_snapshots")
+    wh.backfill(snaps, log, [late])
+    after = stored_files(wh, "stg_job_snapshots")
+    assert before < after and all(f"dt={late}" in f for f in after - before)
+    assert spark_rows(wh.read("stg_job_snapshots")) == spark_rows(models.stg_job_snapshots(snaps))
+    stored = {name: spark_rows(wh.read(name)) for name in ("stg_job_snapshots", "stg_job_content", "int_job_lifecycle")}
+    assert max(Counter(h for h, *_ in stored["stg_job_content"]).values()) == 1
+    assert wh.read("data_quality_report").where("failures > 0").where("check = 'relationships'").count() == 0
+    wh.backfill(snaps, log, [late, absent])
+    assert stored == {name: spark_rows(wh.read(name)) for name in stored}
