@@ -17,6 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtrail.operators.copies import without_copies
 from jobtrail.operators.staging import reply_job_count
 
 # Fields the warehouse reads from a stored reply.  Other fields in the files
@@ -50,26 +51,13 @@ WRITE_ONCE_FILES = f"^({SNAPSHOT_DIR}/.*\\.gz|{RUN_LOG_DIR}/.*\\.json)$"
 
 # -- writers -----------------------------------------------------------------------
 
-# The most (run_id, company) keys sent to every task, some 10 MB.
-BROADCAST_KEYS = 200_000
-
-
-def distinct_replies(snapshots: DataFrame) -> DataFrame:
-    """Each reply once.  Only replies whose run and board occur twice are compared
-    as a whole; all others stay where they are."""
-    keys = snapshots.groupBy(F.col("run_id").alias("its_run"), F.col("company").alias("its_company")).count().where("count > 1").drop("count")
-    repeated = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-    same = F.col("run_id").eqNullSafe(F.col("its_run")) & F.col("company").eqNullSafe(F.col("its_company"))
-    return snapshots.join(repeated, same, "left_anti").unionByName(snapshots.join(repeated, same, "left_semi").dropDuplicates())
-
-
 def write_snapshots(snapshots: DataFrame, root: str) -> None:
     """Append each distinct reply as one gzip JSON line under ``extracted/dt=...``.
 
     The whole ``data`` struct is serialised, so fields the warehouse never
     reads are kept; a reply delivered twice is written once.
     """
-    lines = distinct_replies(snapshots).select(
+    lines = without_copies(snapshots, F.col("run_id"), F.col("company")).select(
         "dt", F.to_json(F.struct("run_id", "company", "extracted_at", "data")).alias("value"))
     (lines.write.mode("append").partitionBy("dt").option("compression", "gzip")
      .text(f"{root}/{SNAPSHOT_DIR}"))
