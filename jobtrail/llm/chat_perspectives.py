@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_TURNS = 512
-"""Turn numbers that one rendered part spans; longer dialogues go on in
-further parts, so that no row grows without bound."""
 NARRATORS = ("system",)
 OPEN, CLOSE = "<|start|>", "<|end|>"
 
@@ -22,8 +19,9 @@ def _plain(value: Column) -> Column:
     return F.replace(F.coalesce(value, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def rotate_perspectives(turns: DataFrame, *, dialogue: str = "conv_id", order: str = "turn", speaker: str = "role", text: str = "text", narrators: tuple[str, ...] = NARRATORS, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row for each dialogue, part and participant.
+def rotate_perspectives(turns: DataFrame, *, dialogue: str = "conv_id", order: str = "turn", speaker: str = "role", text: str = "text", narrators: tuple[str, ...] = NARRATORS, part_turns: int | None = None) -> DataFrame:
+    """One row for each dialogue and participant, or for each part of a dialogue if
+    ``part_turns`` says how many turn numbers one rendered part spans.
 
     Columns: ``dialogue`` under its own name, ``part``, ``perspective`` (the
     speaker rendered as assistant), ``n_turns``, ``text`` (the rendered
@@ -36,14 +34,14 @@ def rotate_perspectives(turns: DataFrame, *, dialogue: str = "conv_id", order: s
     earlier parts, so instructions hold throughout; these count in ``n_turns``.
 
     Turns go by number, then speaker, then text; equal rows count once.  Turns
-    without a number form a part of their own, numbered null, which opens with
-    the narrators' turns of all others.  A turn without
+    without a number come first; if dialogues are cut, they form a part of their
+    own, numbered null, which opens with the narrators' turns of all others.  A turn without
     a speaker is told by ``unknown``, who is no participant, like narrators,
     whose turns stay ``system``.  A null text is rendered as an empty one.  A
     dialogue without any participant gives no row.
     """
     told = F.struct(F.col(order).alias("turn"), F.col(speaker).alias("speaker"), F.col(text).alias("text"))
-    parts = turns.select(F.col(dialogue).alias("dialogue"), F.floor(F.col(order) / part_turns).alias("part"), told.alias("told"))
+    parts = turns.select(F.col(dialogue).alias("dialogue"), (F.floor(F.col(order) / part_turns) if part_turns else F.lit(0).cast("bigint")).alias("part"), told.alias("told"))
     everyone = parts.groupBy("dialogue").agg(F.collect_set(F.struct("part")).alias("parts"), F.collect_set("told.speaker").alias("speakers"))
     long = everyone.where(F.size("parts") > 1)
     members = long.select("dialogue", F.explode("parts.part").alias("part"), "speakers")

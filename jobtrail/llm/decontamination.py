@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.llm.words import ALPHANUMERIC, Words, annotate, covered, free_name, windows
+from jobtrail.storage import stored
 
 WINDOW = 10
 OPENING = 4
@@ -139,7 +140,11 @@ def find_test_passages(docs: DataFrame, items: DataFrame, *, keep: list[str], te
     block = next(blocks)
     while block is not None:
         following = next(blocks, None)
-        docs = _search_pass(docs, carried if following else keep, text, name, earlier, docs.sparkSession.sparkContext.broadcast(Tests(*block, width)))
+        tests = docs.sparkSession.sparkContext.broadcast(Tests(*block, width))
+        docs = _search_pass(docs, carried if following else keep, text, name, earlier, tests)
+        if following:  # one block at a time is held by the tasks
+            docs = stored(docs, "searched_texts")
+            tests.unpersist()
         earlier, block = name, following
     return docs
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.words import free_name, annotate, mixed, text_bytes, pieces
@@ -67,11 +67,12 @@ def _slots(hashes: np.ndarray) -> Iterator[np.ndarray]:
         yield (hashes >> np.uint64(20 * k)) % np.uint64(SLOTS)
 
 
-def train_filters(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", where: Column | None = None, rows: int = TRAINING_ROWS) -> Filters:
+def train_filters(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", where: Column | None = None, rows: int = TRAINING_ROWS, grams_kept: int = GRAMS) -> Filters:
     """Learn a filter for each language of the rows that fulfil ``where``.
 
     Texts are chosen by a hash of their key, about ``rows`` of each language;
-    rows without a language or text teach nothing.
+    rows without a language or text teach nothing.  A filter holds the ``grams_kept``
+    n-grams that its language has most.
     """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.lit(True) if where is None else where))
     known = {r[lang]: r["count"] for r in usable.groupBy(lang).count().orderBy(lang).collect()}
@@ -91,10 +92,11 @@ def train_filters(docs: DataFrame, *, key: str = "doc_id", text: str = "text", l
 
     counted = sample.mapInArrow(count, "lang string, gram bigint, times bigint").groupBy("lang", "gram").agg(F.sum("times").alias("times")).where("times > 1")
     languages = sorted(known)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
+    top = counted.withColumn("place", place).where(F.col("place") <= grams_kept).select("lang", "gram").toPandas()
     masks = np.zeros((-(-len(languages) // 8), SLOTS), np.uint8)
     for i, name in enumerate(languages):
-        top = counted.where(F.col("lang") == name).orderBy(F.desc("times"), "gram").limit(GRAMS).select("gram").toPandas()["gram"]
-        for slots in _slots(top.to_numpy(np.int64).view(np.uint64)):
+        for slots in _slots(top["gram"][top["lang"] == name].to_numpy(np.int64).view(np.uint64)):
             masks[i // 8, slots] |= np.uint8(1 << i % 8)
     loads = np.array([(masks[i // 8] >> i % 8 & 1).mean() for i in range(len(languages))])
     return Filters(languages, masks, loads**HASHES)

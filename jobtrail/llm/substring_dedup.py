@@ -38,6 +38,8 @@ ANCHOR = 5
 STRETCH = 32
 """Windows in a stretch at most."""
 AUTOMATON_WORDS = 60_000
+BLOCK_BYTES = 128 << 20
+"""Text that one task takes at most on average, however large the corpus is."""
 """Words that one automaton holds, about; it bounds a task's memory."""
 
 
@@ -219,7 +221,8 @@ def remove_repeats(docs: DataFrame, *, keep: list[str], key: str = "doc_id", tex
     space.  A null text stays null and has no words; documents without a key
     come last; rows with the same key don't remove each other's words.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_BYTES))
     name = free_name(keep, "deduped")
     inner = ["block", "id", "scanned", *(f"kept{i}" for i in range(len(keep)))]
     values = [F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"), F.coalesce(F.col(key).cast("bigint"), F.lit((1 << 63) - 1)), F.col(text), *map(F.col, keep)]

@@ -56,6 +56,7 @@ def shares(words: Words, found: np.ndarray) -> np.ndarray:
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = found.T.astype(float)
     echo = np.zeros(len(words.hashes), bool)
     echo[1:] = words.hashes[1:] == words.hashes[:-1]
+    echo[words.first[:-1][words.counts > 0]] = False  # nothing comes before a text
     capitals, digits, stops, lines = (words.per_text(np.flatnonzero(kind[words.data])) for kind in (_CAPITALS, _DIGITS, _STOPS, np.arange(256) == 10))
     per_word, per_char = np.maximum(n_words, 1), np.maximum(word_chars, 1)
     return np.stack([np.log1p(n_words), word_chars / per_word, n_symbols / per_char, n_dup_lines / (lines + 1), n_repeat_words / per_word, words.sums(echo) / per_word, capitals / per_char, digits / per_char, stops / per_word, n_words / (lines + 1)], axis=1)

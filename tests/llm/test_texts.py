@@ -6,11 +6,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from jobtrail.llm import byte_bpe, jobs, language_id, quality_classifier, quality_rules, toxicity
+from jobtrail.llm import byte_bpe, jobs, language_id, quality_classifier, quality_rules, text_stats, toxicity
 from jobtrail.llm.chat_perspectives import rotate_perspectives
 from jobtrail.llm.token_counts import count_tokens
 from tests.llm.brute import UNBLANK
@@ -46,6 +47,13 @@ def test_rules_count_and_judge(spark, odd):
         assert found["base_failed"] == (len(words) < 50 or 2 * len(again) > len(words))
 
 
+def test_scores_dont_depend_on_neighbours(spark):
+    # Made-up texts; each begins with the word that another one ends with.
+    texts = ["one b", "b two", "two two b", "", "b", "b one"]
+    together = text_stats.measure(pa.array(texts))[2]
+    assert (together == np.concatenate([text_stats.measure(pa.array([t]))[2] for t in texts])).all()
+
+
 def test_trees_keep_their_direction():
     dice = np.random.default_rng(1)
     x = dice.random((3000, 2))
@@ -133,6 +141,14 @@ def test_long_dialogues_keep_speakers_and_instructions(spark):
     assert [m["train"] for m in found[2, "ann"]["masks"]] == [False, False, True]
 
 
+def test_dialogues_of_any_length_stay_whole(spark):
+    # A made-up chat of 1,300 turns; the first is an instruction, one has no number.
+    turns = [(1, i or None, "ann" if i % 2 else "bob", f"{i}.") for i in range(1300)] + [(1, -1, "system", "Be kind.")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
+    assert [(r["perspective"], r["n_turns"]) for r in sorted(rows, key=lambda r: r["perspective"])] == [("ann", 1301), ("bob", 1301)]
+    assert all(r["text"].count("Be kind.") == 1 and sum(m["train"] for m in r["masks"]) == 650 for r in rows)
+
+
 @pytest.mark.parametrize("block_tokens", [1, 3, 100])
 def test_token_files_are_cut_at_separators(spark, tmp_path, block_tokens):
     files = {"a": [5, 6, 7, 0, 0, 8, 0], "b": [1, 2, 3, 4, 5, 6, 7], "c": [], "d": [0]}
