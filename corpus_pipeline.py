@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.llm import byte_bpe, decontamination, jaccard_join, jobs, quality_rules, substring_dedup
 from jobtrail.llm.words import free_name
+from jobtrail.operators.copies import without_copies
 from jobtrail.sources.tables import read_table
 from jobtrail.storage import stored
 
@@ -27,10 +28,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id.
-    Documents are similar if they share four fifths of their runs of five words."""
-    first = jaccard_join.similar_documents(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of similar documents the one with the smallest id, and of each
+    repeated row the first.  Documents are similar if they share four fifths of
+    their runs of five words.  Documents without an id are in no group and stay."""
+    distinct = without_copies(docs, F.col("doc_id"), F.xxhash64("text"))
+    others = jaccard_join.similar_documents(distinct.where("doc_id IS NOT NULL"), size=5, percent=80).where("doc_id != component_id").select("doc_id")
+    return distinct.join(others, "doc_id", "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
