@@ -1,16 +1,16 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Words are read as symbols: insult (a learned stem with its weight), threat,
-target, negation, reporting verb or other.  A composed transducer walks each
-clause that holds an insult or threat and notes in which role each was found:
-plain, aimed at a target, negated or reported.  The weights of the roles are
-learned from labels too, so "not an idiot" and "she said ..." count for what
-they are worth.
+Words are read as symbols: insult (a learned stem with its weight), attack, target,
+negation, reporting verb or other.  Small transducers each follow one thing through
+a sentence: whether a clause is negated, whether it is reported speech, whom a
+threat is aimed at and whom an insult.  Their composition reads each sentence once
+and notes every insult and threat with its target and mood.  What each is worth is
+learned from labels, so "I won't hurt you" and "she said ..." count for little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,20 +33,90 @@ it: where toxic texts are rare, each of their rare words would pass."""
 LEAST_WEIGHT = 1.5
 
 # Words with a role in the grammar: English, German, French and Spanish.
-THREAT = "kill hurt destroy burn stab shoot töten umbringen verbrennen tuer brûler matar quemar"
-TARGET = "you your he she they them du dich ihr euch tu toi vous ils tú usted ellos"
-NEGATION = "not no never isn't aren't nicht kein keine nie pas jamais nunca jamás"
-REPORT = "said says wrote called claims quoted sagte schrieb dit écrit dijo escribió"
-
-OTHER, INSULT, ATTACK, AIM, DENY, TELL = range(6)
-ROLES = ("plain", "aimed", "negated", "reported")
-# The composed transducer: the state after each symbol in each state. A
-# negation or reporting verb holds for the rest of its clause; a report
-# outlives a negation.
-_NEXT = np.array([[0, 0, 0, 1, 2, 3], [1, 1, 1, 1, 2, 3], [2, 2, 2, 2, 2, 3], [3, 3, 3, 3, 3, 3]])
+ENGLISH_ATTACKS = "kill hurt destroy burn stab shoot beat strangle murder"
+"""Each with the endings -s, -ed and -ing too."""
+ATTACKS = (
+    "stabbed stabbing shot beaten strangled strangling destroys töten töte tötet tötete getötet umbringen umgebracht verbrennen verbrenne "
+    "tuer tue tué tuerai brûler brûle frapper frappe matar mato mataré matado quemar quemaré pegar pegaré")
+TARGETS = "you your yours yourself he him his she her they them their du dich dir euch ihr ihn ihm ihnen sie tu toi te vous lui leur ils elle tú ti usted ustedes ellos ella"
+NEGATIONS = "not no never cannot nobody nicht kein keine keinen nie niemals ne pas jamais nunca jamás tampoco"
+CONTRACTIONS = "are ca could did does do had has have is must need should was were wo would"
+"""Negated with n't."""
+REPORTS = "said says say wrote writes called calls claimed claims quoted told sagte sagt schrieb nannte dit disait écrit dijo dice escribió"
+
+SYMBOLS = OTHER, INSULT, ATTACK, TARGET, DENY, TELL, BREAK, STOP = range(8)
+"""What the transducers read; clauses end with ``BREAK``, sentences with ``STOP``."""
+OBJECT_WORDS = 2
+"""How far behind an attack its target may stand, as in "hurt all of you"."""
+
+Machine = Callable[[object, int], tuple[object, str]]
+"""A transducer: from its state (at first None) and a symbol, the next state and
+what it writes."""
+
+
+def negation(state, symbol: int):
+    """Writes "denied" from a negation to the end of its clause."""
+    state = None if symbol in (BREAK, STOP) else state or ("denied" if symbol == DENY else None)
+    return state, state or ""
+
+
+def report(state, symbol: int):
+    """Writes "reported" from a reporting verb to the end of its sentence."""
+    state = None if symbol == STOP else state or ("reported" if symbol == TELL else None)
+    return state, state or ""
+
+
+def threat(state, symbol: int):
+    """Writes "threat" at an attack, and "aimed threat" at the target behind it.
+    Who stands before it is the attacker, no target."""
+    if symbol == ATTACK:
+        return OBJECT_WORDS + 1, "threat"
+    if state and symbol == TARGET:
+        return None, "aimed threat"
+    return (state - 1 or None) if state and symbol not in (BREAK, STOP) else None, ""
+
+
+def insult(state, symbol: int):
+    """Writes "insult", and "aimed insult" once a clause has both an insult and a
+    target, whichever comes first."""
+    if symbol in (BREAK, STOP):
+        return None, ""
+    if symbol == INSULT:
+        return (None if state == "target" else "insult"), "insult+aimed insult" if state == "target" else "insult"
+    if symbol == TARGET:
+        return (None, "aimed insult") if state == "insult" else ("target", "")
+    return state, ""
+
+
+KINDS, MOODS = ("threat", "aimed threat", "insult", "aimed insult"), ("", "denied", "reported")
+
+
+def compose(*machines: Machine) -> tuple[list[list[int]], list[list[tuple[str, ...]]]]:
+    """One transducer that runs all of them side by side: the next state and what
+    they write, for each of its states and each symbol."""
+    states, following, written = [(None,) * len(machines)], [], []
+    for state in states:  # grows as new states are reached
+        steps = [[machine(own, symbol) for machine, own in zip(machines, state)] for symbol in SYMBOLS]
+        reached = [tuple(own for own, _ in step) for step in steps]
+        states += dict.fromkeys(x for x in reached if x not in states)
+        following.append([states.index(x) for x in reached])
+        written.append([tuple(out for _, out in step) for step in steps])
+    return following, written
+
+
+def _noted(written: tuple[str, ...]) -> list[int]:
+    """The counts that a composed output raises: one for each kind and mood."""
+    denied, reported, *found = written
+    mood = MOODS.index(reported or denied)
+    return [KINDS.index(kind) * len(MOODS) + mood for out in found if out for kind in out.split("+")]
+
+
+_NEXT, _WRITTEN = compose(negation, report, threat, insult)
+_NOTED = [[_noted(x) for x in row] for row in _WRITTEN]
+_COUNTS = len(KINDS) * len(MOODS)
 
 _LETTERS = Alphabet({*range(0x61, 0x7B), 0x27, *range(0x80, 0x100)}, lower=True)
-_BREAKS = np.isin(np.arange(256), list(b".,;:!?\n"))
+_BREAKS, _STOPS = (np.isin(np.arange(256), list(x)) for x in (b".,;:!?\n", b".!?\n"))
 
 
 @dataclass
@@ -60,10 +130,13 @@ class Grammar:
 
 
 def _roles() -> tuple[np.ndarray, np.ndarray]:
-    lists = [x.split() for x in (THREAT, TARGET, NEGATION, REPORT)]
-    words = Words(pa.array([w for x in lists for w in x]), _LETTERS)
-    order = np.argsort(words.hashes)
-    return words.hashes[order], np.repeat([ATTACK, AIM, DENY, TELL], [len(x) for x in lists])[order]
+    """The hashes of all words with a fixed role, sorted, and their symbols."""
+    attacks = {*ATTACKS.split(), *(w + end for w in ENGLISH_ATTACKS.split() for end in ("", "s", "ed", "ing"))}
+    denials = {*NEGATIONS.split(), *(w + end for w in CONTRACTIONS.split() for end in ("n't", "n’t"))}
+    told = dict.fromkeys(attacks, ATTACK) | dict.fromkeys(TARGETS.split(), TARGET) | dict.fromkeys(denials, DENY) | dict.fromkeys(REPORTS.split(), TELL)
+    hashes = Words(pa.array(list(told)), _LETTERS).hashes
+    order = np.argsort(hashes)
+    return hashes[order], np.array(list(told.values()))[order]
 
 
 def _stems(words: Words) -> Iterator[np.ndarray]:
@@ -81,34 +154,34 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default)
 
 
 def parse(texts: pa.Array, grammar: Grammar) -> np.ndarray:
-    """What the transducer finds in each text: for each role, the weight and
-    number of insults; threats plain and aimed; the heaviest clause; and the
-    hits for each root of the number of words."""
+    """What the grammar finds in each text: how often each kind in each mood, the
+    insults' weight in each mood, the heaviest clause, and all weight for each root
+    of the number of words.  Only sentences with an insult or attack are read."""
     words = Words(texts, _LETTERS)
     weight = np.zeros(len(words.hashes))
     for stems in _stems(words):
         weight = np.maximum(weight, _look_up(grammar.stems, grammar.weights, stems, 0.0))
     symbols = _look_up(*_roles(), words.hashes, OTHER)
-    symbols[weight > 0] = INSULT
-    clause = np.searchsorted(np.union1d(np.flatnonzero(_BREAKS[words.data]), words.offsets), words.starts, "right")
+    symbols[(weight > 0) & (symbols == OTHER)] = INSULT
+    clause, sentence = (np.searchsorted(np.union1d(np.flatnonzero(x[words.data]), words.offsets), words.starts, "right") for x in (_BREAKS, _STOPS))
     hits = np.flatnonzero((symbols == INSULT) | (symbols == ATTACK))
-    out, heavy = np.zeros((len(words.counts), 12)), np.zeros(len(words.counts))
-    owners = np.searchsorted(words.first, hits, "right") - 1
-    state, last, total = 0, -1, 0.0
-    for word, text in zip(hits.tolist(), owners.tolist()):
-        if clause[word] != last:  # each clause starts anew
-            last, total, state, read = clause[word], 0.0, 0, int(np.searchsorted(clause, clause[word]))
-        for symbol in symbols[read : word + 1]:
-            state = _NEXT[state, symbol]
-        read = word + 1
-        if symbols[word] == ATTACK:
-            out[text, 8 + (state == 1)] += state < 2
-        else:
-            out[text, state] += weight[word]
-            out[text, 4 + state] += 1
-            total += weight[word] * (state < 2)
-            heavy[text] = max(heavy[text], total)
-    out[:, 10], out[:, 11] = heavy, out[:, :4].sum(axis=1) / np.sqrt(words.counts + 1)
+    starts = np.unique(np.searchsorted(sentence, sentence[hits]))
+    out = np.zeros((len(words.counts), _COUNTS + len(MOODS) + 2))
+    owners = np.searchsorted(words.first, starts, "right") - 1
+    for text, low, high in zip(owners.tolist(), starts.tolist(), np.searchsorted(sentence, sentence[starts], "right").tolist()):
+        state, last, total, found = 0, clause[low], 0.0, out[text]
+        for symbol, part, heavy in zip(symbols[low:high].tolist(), clause[low:high].tolist(), weight[low:high].tolist()):
+            if part != last:
+                state, last, total = _NEXT[state][BREAK], part, 0.0
+            for count in _NOTED[state][symbol]:
+                found[count] += 1
+            if symbol == INSULT:
+                mood = _NOTED[state][symbol][0] % len(MOODS)
+                found[_COUNTS + mood] += heavy
+                total += heavy * (mood == 0)
+                found[-2] = max(found[-2], total)
+            state = _NEXT[state][symbol]
+    out[:, -1] = out[:, _COUNTS : _COUNTS + len(MOODS)].sum(axis=1) / np.sqrt(words.counts + 1)
     return np.log1p(out)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobtrail.llm import byte_bpe, jobs, language_id, quality_classifier, quality_rules, text_stats, toxicity
 from jobtrail.llm.chat_perspectives import rotate_perspectives
 from jobtrail.llm.token_counts import count_tokens
+from jobtrail.llm.words import Words
 from tests.llm.brute import UNBLANK
 
 # Made-up texts with odd white space, symbols, repeats and scripts.
@@ -97,6 +98,64 @@ def test_insults_are_learned_and_weighed_by_clause(spark):
     assert score[1] > 0.5 > max(score[2], score[3], score[4])
 
 
+def test_clauses_are_read_rightly():
+    # Made-up sentences; "blorf" plays an insult.
+    cases = {
+        "I will kill you": ["threat", "aimed threat"], "you should kill the process": ["threat"], "i killed it": ["threat"],
+        "I won't kill you": ["threat denied", "aimed threat denied"], "I won’t, but he hurts all of them": ["threat", "aimed threat"],
+        "You are a blorf": ["insult", "aimed insult"], "blorf, you know": ["insult"], "what a blorf you are": ["insult", "aimed insult"],
+        "She said: you blorf! Blorf": ["insult reported", "aimed insult reported", "insult"], "you are not a blorf": ["insult denied", "aimed insult denied"],
+        "": [], "the owl slept": [],
+    }
+    stem = Words(pa.array(["blorf"]), toxicity._LETTERS).hashes
+    grammar = toxicity.Grammar(stem, np.array([2.0]))
+    names = [f"{kind} {mood}".strip() for kind in toxicity.KINDS for mood in toxicity.MOODS]
+    together = np.expm1(toxicity.parse(pa.array(list(cases)), grammar))
+    for (text, expected), row in zip(cases.items(), together):
+        assert {n: round(x) for n, x in zip(names, row) if x} == Counter(expected), text
+
+
+def plain_reading(symbols: list[int]) -> Counter:
+    """Each clause by itself, with every insult and attack looked at in turn."""
+    found, reported, clause = Counter(), False, []
+    for symbol in [*symbols, toxicity.STOP]:
+        if symbol not in (toxicity.BREAK, toxicity.STOP):
+            clause.append(symbol)
+            continue
+        told = [reported or toxicity.TELL in clause[: i + 1] for i in range(len(clause))]
+        mood = ["reported" if told[i] else "denied" if toxicity.DENY in clause[: i + 1] else "" for i in range(len(clause))]
+        waiting = None
+        for i, x in enumerate(clause):
+            if x == toxicity.ATTACK:
+                found["threat", mood[i]] += 1
+                behind = next((k for k in range(i + 1, min(i + 4, len(clause))) if clause[k] in (toxicity.TARGET, toxicity.ATTACK)), None)
+                if behind is not None and clause[behind] == toxicity.TARGET:
+                    found["aimed threat", mood[behind]] += 1
+            if x == toxicity.INSULT:
+                found["insult", mood[i]] += 1
+            if x in (toxicity.INSULT, toxicity.TARGET):
+                if waiting not in (None, x):
+                    found["aimed insult", mood[i]] += 1
+                    waiting = None
+                else:
+                    waiting = x
+        reported = symbol == toxicity.BREAK and (reported or toxicity.TELL in clause)
+        clause = []
+    return found
+
+
+def test_composed_machine_equals_plain_reading():
+    dice = np.random.default_rng(3)
+    following, written = toxicity.compose(toxicity.negation, toxicity.report, toxicity.threat, toxicity.insult)
+    for _ in range(2000):
+        symbols, state, found = dice.integers(0, len(toxicity.SYMBOLS), 12).tolist(), 0, Counter()
+        for symbol in symbols:
+            denied, reported, *out = written[state][symbol]
+            found.update((kind, reported or denied) for x in out if x for kind in x.split("+"))
+            state = following[state][symbol]
+        assert found == plain_reading(symbols)
+
+
 def test_few_toxic_texts_among_many_teach_insults(spark):
     # Made-up comments; "zonkle" plays the insult.
     plain = [f"the {w} went home {n} times, and then it slept" for w in "cat dog cow hen pig fox owl ant bee elk".split() for n in range(40)]
