@@ -22,7 +22,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -138,11 +138,14 @@ def _told(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", F.col("turn").cast("bigint").alias("turn"), role.alias("role"), text.alias("text"), F.md5(text).alias("digest"))
 
 
-def _fault() -> Column:
-    """A turn's first fault, or nothing."""
+def _faults(turns: DataFrame) -> DataFrame:
+    """Each turn's first fault, or an empty one.  Texts are read before turns are
+    moved to find repeated ones, so only their digests move."""
     said = F.btrim("text", F.lit(BLANKS))
+    own = F.when(said == "", "blank").when(~F.right(said, F.lit(1)).isin(".", "!", "?"), "truncated").otherwise("")
+    read = _told(turns).select("conv_id", "turn", "role", "digest", own.alias("own"))
     earlier = F.row_number().over(Window.partitionBy("conv_id", "role", "digest").orderBy("turn")) > 1
-    return F.when(said == "", "blank").when(earlier, "duplicate").when(~F.right(said, F.lit(1)).isin(".", "!", "?"), "truncated").otherwise("")
+    return read.select("conv_id", "turn", "role", "digest", F.left("role", F.lit(1)).alias("initial"), F.when(earlier & (F.col("own") != "blank"), "duplicate").otherwise(F.col("own")).alias("fault"))
 
 
 def plan_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -156,7 +159,7 @@ def plan_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> Da
     keeps a few letters for each turn, never the texts.
     """
     schema = T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL(PLAN)])
-    faults = _told(turns).select("conv_id", "turn", "role", "digest", F.left("role", F.lit(1)).alias("initial"), _fault().alias("fault"))
+    faults = _faults(turns)
     if conversations is not None:
         faults = faults.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
     # Of equal turns the one that is no duplicate comes first.
