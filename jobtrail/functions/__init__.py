@@ -6,18 +6,17 @@ from jobtrail.functions.dates import (
     parse_instant,
     seconds_between,
     utc_date,
-    utc_date_of_text,
     week_start,
 )
 from jobtrail.functions.text import (
     body_key,
+    body_passages,
     body_words,
     char_count,
     collapse_whitespace,
     collapse_ws_plain,
     content_hash,
     html_unescape,
-    mentions_term,
     sorted_names,
     split_locations,
     plain_text,
@@ -26,9 +25,9 @@ from jobtrail.functions.text import (
 )
 
 __all__ = [
-    "audit_stamp", "body_key", "body_words", "char_count", "collapse_whitespace",
+    "audit_stamp", "body_key", "body_passages", "body_words", "char_count", "collapse_whitespace",
     "collapse_ws_plain", "content_hash", "days_observed", "html_unescape",
-    "mentions_term", "parse_instant", "seconds_between", "sorted_names",
+    "parse_instant", "seconds_between", "sorted_names",
     "split_locations", "plain_text", "trim_blank", "utc_date",
-    "utc_date_of_text", "week_start", "word_count",
+    "week_start", "word_count",
 ]

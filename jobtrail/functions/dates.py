@@ -36,11 +36,6 @@ def utc_date(c) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def utc_date_of_text(c) -> Column:
-    """UTC calendar date of ISO-8601 text."""
-    return utc_date(parse_instant(c))
-
-
 def days_observed(first, last) -> Column:
     """Inclusive calendar span in days, gaps included."""
     return (F.datediff(_col(last), _col(first)) + 1).cast("long")

@@ -142,6 +142,14 @@ def plain_text(c) -> Column:
     return F.array_join(F.filter(F.transform(lines, read), lambda x: ~x.isin("", "•")), "\n")
 
 
+def body_passages(c) -> Column:
+    """The texts between the tags of an HTML body, however often it is escaped, each
+    once, with white space collapsed.  NULL text gives NULL."""
+    pieces = F.split(html_unescape(html_unescape(html_unescape(c))), "<[^>]*>", -1)
+    read = F.transform(pieces, lambda p: F.btrim(F.regexp_replace(p, "(?U)\\s+", " ")))
+    return F.array_distinct(F.filter(read, lambda p: p != ""))
+
+
 def body_words(c) -> Column:
     """All words of an HTML body in order, lower-cased: runs of letters and digits
     outside tags, however often the body is escaped.  NULL text gives NULL."""
@@ -162,14 +170,6 @@ def word_count(c) -> Column:
     return F.when(_col(c).isNotNull(), F.size(words)).cast("long")
 
 
-def mentions_term(c, term: str) -> Column:
-    """True when the text contains ``term`` case-insensitively, with no letter or
-    digit directly before or after it.  NULL text gives NULL."""
-    quoted = "\\Q" + term + "\\E"
-    pattern = f"(?iu)(?<![\\p{{L}}\\p{{N}}]){quoted}(?![\\p{{L}}\\p{{N}}])"
-    return F.regexp_like(_col(c), F.lit(pattern))
-
-
 def body_key(c) -> Column:
     """MD5 of the body after ``collapse_ws_plain``: the same prose under any
     reflowing gets one key."""

@@ -209,8 +209,10 @@ CURRENCY_CODES = ["EUR", "USD", "GBP", "CHF", "SEK", "NOK", "DKK", "PLN", "CZK",
 _AMOUNT = ("(?<![\\d.,])(?:\\d{1,3}(?:[ ,.\\u00a0']\\d{3})+|\\d+)(?!\\d)(?:[.,]\\d{1,2}(?!\\d))?"
            "(?:\\s?[kK]\\b)?")
 _CUR = "(?:[€$£]|&euro;|&pound;|\\b(?:" + "|".join(CURRENCY_CODES) + ")\\b)"
+# "and" joins two amounts only after "between"; a currency that the next amount
+# follows belongs to that one.
 SALARY_PATTERN = (
-    f"(?i)({_CUR})?\\s?({_AMOUNT})\\s*(?:-|–|—|to|bis|až)\\s*({_CUR})?\\s?({_AMOUNT})\\s?({_CUR})?"
+    f"(?i)(?:\\bbetween\\s+)?({_CUR})?\\s?({_AMOUNT})\\s*(?:-|–|—|to|bis|až|(?<=\\bbetween\\s.{{1,24}})and)\\s*({_CUR})?\\s?({_AMOUNT})\\s?({_CUR}(?!\\s?\\d))?"
     "(?:\\s*(?:gross\\s+)?(?:per|/|a)\\s*(year|yr|annum|month|mo|hour|hr))?"
 )
 

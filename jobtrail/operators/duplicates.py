@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions import body_key
+from jobtrail.functions import body_key, body_passages
 from jobtrail.functions.text import WS
 from jobtrail.storage import cut_lineage
 
@@ -118,3 +118,18 @@ def near_duplicate_pairs(bodies: DataFrame, min_jaccard: float = MIN_JACCARD) ->
         keyed.select(F.col("set_id").alias("set_b"), F.col("content_hash").alias("other")), "set_b")
     return members.where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("hash_a"), F.greatest("one", "other").alias("hash_b"), "jaccard")
+
+
+def board_boilerplate(latest: DataFrame, content: DataFrame) -> DataFrame:
+    """Passages that a board repeats in more than half of its postings, and in two
+    at least, such as the company's portrait.
+
+    ``latest`` has each posting's latest version on each board (job_id,
+    company_slug, content_hash); postings without a body don't count.
+    """
+    passages = content.where(F.col("content").isNotNull()).select("content_hash", body_passages("content").alias("passages"))
+    postings = latest.where(F.col("job_id").isNotNull()).join(passages, "content_hash").select(F.col("company_slug").alias("company"), "passages")
+    boards = postings.groupBy("company").agg(F.count(F.lit(1)).alias("board_postings"))
+    found = postings.select("company", F.explode("passages").alias("passage")).groupBy("company", "passage").agg(F.count(F.lit(1)).alias("postings"))
+    return found.where("postings > 1").join(boards, "company").where("2 * postings > board_postings").select(
+        "company", "passage", "postings", "board_postings", (F.col("postings") / F.col("board_postings")).alias("share"))

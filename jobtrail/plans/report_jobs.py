@@ -234,6 +234,13 @@ def cross_board_duplicate_bodies(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.cross_board_duplicates(obs)
 
 
+def board_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that a board repeats in most of its postings."""
+    snapshots = _snapshots(spark, folder)
+    return duplicates.board_boilerplate(
+        models.latest_attributes(models.stg_job_snapshots(snapshots)), models.stg_job_content(snapshots))
+
+
 def whitespace_only_body_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Content hashes stored with raw bodies that differ in white space only."""
     return duplicates.whitespace_only_variants(observations(_snapshots(spark, folder), body=True))

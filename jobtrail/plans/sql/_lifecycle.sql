@@ -2,7 +2,7 @@
 -- board it was last seen on, and whether that board was fetched later.
 board_reach AS (
     SELECT slug, max(CAST(timezone('UTC', extracted_at::TIMESTAMPTZ) AS DATE)) AS reached
-    FROM run_log WHERE status LIKE 'ok%' GROUP BY slug
+    FROM run_log WHERE status IN ('ok', 'ok_empty') GROUP BY slug
 ),
 last_sightings AS (
     SELECT job_id, min(dt) AS first_seen,

@@ -279,6 +279,9 @@ def test_board_migration_of_made_up_posting(spark):
     ("£40k–£55k", [("GBP", 40000, 55000)]),
     ("CZK 60 000 - 80 000 per month", [("CZK", 60000, 80000)]),
     ("5 - 10 audits in 2020-2024", []),
+    ("Between €50,000 and €70,000", [("EUR", 50000, 70000)]),
+    ("€50,000 and 70 colleagues", []),
+    ("Founded 2010 - 2020 EUR 5 million", []),
 ])
 def test_salary_ranges(spark, text, expected):
     mart = spark.createDataFrame([(1, "a", text)], "job_id long, company_slug string, content_text string")

@@ -1,4 +1,4 @@
-"""Search, data-role vocabulary and skill pairs on hand-worked postings."""
+"""Search, vocabulary, skill pairs and boilerplate on hand-worked postings."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 from jobtrail.operators.data_roles import skill_pairs, vocabulary_by_month
+from jobtrail.operators.duplicates import board_boilerplate
 from jobtrail.operators.search import SearchIndex
 from jobtrail.plans import models
 from tests.builders import job, snapshot, snapshots
@@ -79,3 +80,15 @@ def test_skill_pairs(spark):
         ("Python", "SQL"): (1, 1, 2, 1.5), ("Python", "dbt"): (1, 1, 3, 1.0), ("SQL", "dbt"): (2, 2, 3, 1.0),
         ("Java", "SQL"): (1, 1, 2, 1.5), ("Java", "dbt"): (1, 1, 3, 1.0),
     }
+
+
+def test_board_boilerplate(spark):
+    # Made-up board: a portrait in two of three bodies, under other tags and line
+    # breaks; a repeat inside one body and a posting without a body don't count.
+    bodies = ["<p>We  use\nSpark</p><p>Cook</p>", "&lt;div&gt;We use&amp;nbsp;Spark&lt;/div&gt;Chef<br>Chef", "we use spark<br>Cook's", None]
+    rows = [snapshot("r1", "acme", "2024-09-30T05:00:00+00:00", [job(i, content=b) for i, b in enumerate(bodies)], "2024-09-30"),
+            snapshot("r0", "acme", "2024-09-29T05:00:00+00:00", [job(2, content="Cook")], "2024-09-29"),
+            snapshot("r1", "solo", "2024-09-30T05:00:00+00:00", [job(9, content="Alone")], "2024-09-30")]
+    snaps = snapshots(spark, rows + rows[:1])
+    found = board_boilerplate(models.latest_attributes(models.stg_job_snapshots(snaps)), models.stg_job_content(snaps))
+    assert [tuple(r) for r in found.collect()] == [("acme", "We use Spark", 2, 3, 2 / 3)]
