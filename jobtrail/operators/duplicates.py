@@ -36,19 +36,17 @@ def cross_board_duplicates(obs: DataFrame) -> DataFrame:
 def whitespace_only_variants(obs: DataFrame) -> DataFrame:
     """Content hashes stored with two or more distinct raw bodies.
 
-    Bodies are compared through their MD5, which keeps the distinct count to
-    16 bytes per body in the shuffle.
+    Bodies are compared through their MD5.  Only the bodies of the hashes found
+    that way are moved, to find the smallest one.
     """
     body = F.col("content")
-    keyed = obs.select("content_hash", "dt", body, F.md5(body).alias("body_md5"))
-    grouped = keyed.groupBy("content_hash").agg(
-        F.count_distinct("body_md5").alias("variants"),
-        F.min("dt").alias("first_dt"),
-        F.min(F.when(body.isNotNull(), F.struct(body.alias("b"), F.col("dt").alias("d"))))
-        .alias("smallest"))
+    found = obs.groupBy("content_hash", F.md5(body).alias("body_md5")).agg(F.min("dt").alias("dt")).groupBy("content_hash").agg(
+        F.count("body_md5").alias("variants"), F.min("dt").alias("first_dt")).where(F.col("variants") >= 2)
     # The smallest body's earliest date: struct order is body first, then date.
-    return grouped.where(F.col("variants") >= 2).select(
-        "content_hash", "variants", "first_dt", F.col("smallest.d").alias("min_body_dt"))
+    smallest = obs.where(body.isNotNull()).join(found.select("content_hash"), "content_hash", "left_semi").groupBy("content_hash").agg(
+        F.min(F.struct(body, "dt")).alias("smallest"))
+    return found.join(smallest, "content_hash").select(
+        "content_hash", "variants", "first_dt", F.col("smallest.dt").alias("min_body_dt"))
 
 
 def hash_separator_collisions(jobs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ board; malformed run logs and manifests fail the read.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,18 +190,20 @@ def stored_reply_counts(snapshots: DataFrame) -> DataFrame:
 # -- file listings -----------------------------------------------------------------
 
 def list_files(spark: SparkSession, root: str, *, checksums: bool = True) -> DataFrame:
-    """Every non-empty file under ``root`` as (path, md5, bytes) with the path
+    """Every file under ``root`` as (path, md5, bytes) with the path
     relative to ``root`` and the MD5 as base64 of the raw digest.  Without
     ``checksums`` the MD5 is NULL and no file's content is read.
 
-    Spark's file listing skips names starting with ``_`` or ``.``, and empty
-    files carry no content to hash.
+    Spark's file listing skips names starting with ``_`` or ``.``.  Its scans also
+    skip empty files; those are taken from the names that the listing holds.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     folder = re.sub("^file:/+", "/", root).rstrip("/")
-    relative = F.regexp_replace("path", f"^.*?\\Q{folder}/\\E", "")
-    return files.select(
-        relative.alias("path"),
-        (F.base64(F.unhex(F.md5("content"))) if checksums else F.lit(None).cast("string")).alias("md5"),
-        F.col("length").alias("bytes"),
-    )
+    found = files.select("path", F.col("length").alias("bytes"), *([F.md5("content").alias("digest")] if checksums else []))
+    names = spark.createDataFrame([(unquote(name),) for name in files.inputFiles()], "name string")
+    same = F.regexp_replace("name", "^file:/+", "/") == F.regexp_replace("path", "^file:/+", "/")
+    digest = F.coalesce("digest", F.md5(F.lit(""))) if checksums else F.lit(None).cast("string")
+    return names.join(found, same, "left").select(
+        F.regexp_replace("name", f"^.*?\\Q{folder}/\\E", "").alias("path"),
+        F.base64(F.unhex(digest)).alias("md5"),
+        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))

@@ -50,8 +50,8 @@ def streaming_new_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_daily_listing_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Daily event-time windows of listed postings per board."""
-    return in_deliveries(spark, folder, "board_snapshots", "run_id", lambda rows, root: streams.run_keyed(
-        spark, streams.daily_listing_windows_stream(rows), root, ["company", "window_start"], streams.LISTING_WINDOW_COLUMNS))
+    return streams.listing_windows(in_deliveries(spark, folder, "board_snapshots", "run_id", lambda rows, root: streams.run_keyed(
+        spark, streams.daily_listing_windows_stream(rows), root, streams.LISTING_KEYS, [*streams.LISTING_KEYS, "observations"])))
 
 
 def streaming_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:

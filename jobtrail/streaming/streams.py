@@ -9,7 +9,8 @@ stored after rows of later runs or dates) still counts.  Each micro-batch's
 updated rows go to a keyed table through ``foreachBatch``; a batch is written
 to its own ``batch_id`` partition with overwrite, so a batch replayed after a
 failure replaces its own output instead of duplicating it.  The current
-result is the newest row per key.
+result is the newest row per key.  Every so many batches, that result is stored as
+a merged batch, and readers start from the latest one.
 """
 
 from __future__ import annotations
@@ -52,24 +53,46 @@ def stream_table(spark: SparkSession, folder: str, name: str, *, glob: str | Non
 
 @dataclass
 class KeyedTable:
-    """A table of per-key results, updated one micro-batch at a time."""
+    """A table of per-key results, updated one micro-batch at a time.
+
+    Batches lie in partitions ``merged=0/batch_id=N``.  After every ``merge_every``
+    batches the newest row of every key goes to ``merged=1/batch_id=N``, so a read
+    covers that partition and the batches after it, however long the stream has run.
+    Older partitions are not removed; nothing reads them any more.
+    """
 
     path: str
     keys: list[str]
+    merge_every: int = 50
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._write(batch, 0, batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            # A replayed batch must not see what a later one had stored.
+            self._write(self._newest(batch.sparkSession, batch.columns, batch_id), 1, batch_id)
+
+    def _write(self, rows: DataFrame, merged: int, batch_id: int) -> None:
+        (rows.withColumn("merged", F.lit(merged)).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+         .partitionBy("merged", "batch_id").parquet(self.path))
 
-    def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        """The newest row of every key."""
+    def _newest(self, spark: SparkSession, columns: list[str], until: int | None = None) -> DataFrame:
         rows = spark.read.parquet(self.path)
+        if until is not None:
+            # The merged batch of this number may be left from an attempt that failed.
+            rows = rows.where((F.col("batch_id") < until) | (F.col("batch_id") == until) & (F.col("merged") == 0))
+        start = rows.where("merged = 1").agg(F.max("batch_id")).first()[0]
+        if start is not None:
+            rows = rows.where((F.col("batch_id") > start) | (F.col("batch_id") == start) & (F.col("merged") == 1))
         value_cols = [c for c in columns if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(
             F.max(F.struct("batch_id", *value_cols)).alias("v"))
         return newest.select(*self.keys, *[F.col("v")[c].alias(c) for c in value_cols]).select(*columns)
 
+    def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
+        """The newest row of every key."""
+        return self._newest(spark, columns)
+
 
 def run_until_caught_up(query_df: DataFrame, sink: KeyedTable | None, checkpoint: str, *,
                         output_path: str | None = None, partition_by: str | None = None,
@@ -130,26 +153,29 @@ def new_versions_stream(snapshot_stream: DataFrame) -> DataFrame:
         F.min("dt").alias("first_seen_dt"), F.count(F.lit(1)).alias("sightings"))
 
 
-LISTING_WINDOW_COLUMNS = ["company", "window_start", "observations", "postings"]
+LISTING_KEYS = ["company", "window_start", "job_id"]
 
 
 def daily_listing_windows_stream(snapshot_stream: DataFrame) -> DataFrame:
-    """Event-time one-day windows of listed postings per board.
+    """Sightings of each posting in event-time one-day windows of each board.
 
     Windows are keyed by the reply's date as midnight UTC, so window bounds
     do not depend on the session time zone.  No lateness cut-off is applied,
-    so late files still land in their window; the per-window id set is the
-    distinct postings of one board on one day.
+    so late files still land in their window.  State is one count for each board,
+    day and posting, so a large board's day spreads over tasks.
     """
     obs = observations(snapshot_stream).select(
         F.col("company_slug").alias("company"), "job_id",
         F.timestamp_seconds(F.unix_date("dt").cast("long") * 86400).alias("event_time"))
-    windows = obs.groupBy("company", F.window("event_time", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.collect_set("job_id").alias("ids"))
-    return windows.select(
-        "company", utc_date(F.col("w.start")).alias("window_start"), "observations",
-        F.size("ids").cast("long").alias("postings"))
+    return obs.groupBy("company", F.window("event_time", "1 day").alias("w"), "job_id").agg(
+        F.count(F.lit(1)).alias("observations")).select(
+        "company", utc_date(F.col("w.start")).alias("window_start"), "job_id", "observations")
+
+
+def listing_windows(sightings: DataFrame) -> DataFrame:
+    """Observations and distinct postings of each board and day."""
+    return sightings.groupBy("company", "window_start").agg(
+        F.sum("observations").alias("observations"), F.count("job_id").alias("postings"))
 
 
 def observation_stream(snapshot_stream: DataFrame) -> DataFrame:

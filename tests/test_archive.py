@@ -166,3 +166,12 @@ def test_copy_follows_changed_manifests(spark, small_dir, tmp_path):
     assert states == {r["run_id"]: r["status"] for r in raw_archive.read_manifests(spark, local).collect()} | {"old run": "over"}
     assert raw_archive.read_manifests(spark, remote).count() == len(states)
     assert not [f for _, _, files in os.walk(remote) for f in files if "partial" in f]
+
+
+def test_listing_has_empty_files(spark, tmp_path):
+    (tmp_path / "dt=2024-01-01").mkdir()
+    (tmp_path / "dt=2024-01-01" / "a b+c.json").write_text("")
+    (tmp_path / "full.json").write_text("{}")
+    found = {r["path"]: (r["md5"], r["bytes"]) for r in raw_archive.list_files(spark, str(tmp_path)).collect()}
+    assert found == {
+        "dt=2024-01-01/a b+c.json": ("1B2M2Y8AsgTpgAmY7PhCfg==", 0), "full.json": ("mZFLkyvTelC5g8XnyQrpOw==", 2)}

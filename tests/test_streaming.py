@@ -124,8 +124,8 @@ def test_listing_windows_count_late_files(spark, medium_dir):
     def run():
         stream = streams.daily_listing_windows_stream(streams.stream_table(
             spark, inbox, "board_snapshots", glob="board_snapshots-*.parquet"))
-        return streams.run_keyed(spark, stream, root, ["company", "window_start"],
-                                 streams.LISTING_WINDOW_COLUMNS)
+        return streams.listing_windows(streams.run_keyed(
+            spark, stream, root, streams.LISTING_KEYS, [*streams.LISTING_KEYS, "observations"]))
 
     run()
     for path in parts[:2]:
@@ -145,3 +145,26 @@ def test_a_table_of_part_files_streams_like_one_file(spark, medium_dir):
     for job in (jobs.streaming_run_log_summary, jobs.streaming_board_status):
         whole = job(spark, medium_dir)
         assert spark_rows(job(spark, folder), whole.columns) == spark_rows(whole, whole.columns)
+
+
+def test_keyed_table_reads_from_its_latest_merged_batch(spark, tmp_path):
+    table = streams.KeyedTable(str(tmp_path / "t"), ["k"], merge_every=2)
+
+    def write(batch_id, *rows):
+        table.write_batch(spark.createDataFrame(rows, "k string, n long"), batch_id)
+
+    def current():
+        return dict(table.current(spark, ["k", "n"]).collect())
+
+    write(0, ("a", 1), (None, 5))
+    write(1, ("b", 1))
+    write(2, ("a", 2))
+    write(3, ("c", 1))
+    assert current() == {"a": 2, "b": 1, "c": 1, None: 5}
+    # A replay of the batch that merges gives what its latest attempt holds.
+    write(3, ("c", 7))
+    write(4, ("b", 9))
+    assert current() == {"a": 2, "b": 9, "c": 7, None: 5}
+    # Batches before the merged one are not read any more.
+    write(0, ("never read", 1))
+    assert current() == {"a": 2, "b": 9, "c": 7, None: 5}
