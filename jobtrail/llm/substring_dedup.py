@@ -7,7 +7,8 @@ among its five-word runs, and equal windows have equal anchors.  Neighbouring
 windows with one anchor form a stretch.
 
 1. Each block of documents sends its stretches' anchors and hashes to the
-   anchors' shards, equal stretches once.
+   anchors' shards, equal stretches once.  A block writes to a shard only if it has
+   something for it, so there are never more rows than stretches.
 2. A shard tells which stretches are whole copies of an earlier document's and
    which share their anchor with different ones.
 3. The latter are sent with their words.  The shard builds suffix automata over
@@ -38,9 +39,9 @@ ANCHOR = 5
 STRETCH = 32
 """Windows in a stretch at most."""
 AUTOMATON_WORDS = 60_000
+"""Words that one automaton holds, about; it bounds a task's memory."""
 BLOCK_BYTES = 128 << 20
 """Text that one task takes at most on average, however large the corpus is."""
-"""Words that one automaton holds, about; it bounds a task's memory."""
 
 
 class Automaton:
@@ -239,8 +240,8 @@ def remove_repeats(docs: DataFrame, *, keep: list[str], key: str = "doc_id", tex
     def send(table: pa.Table) -> pa.Table:
         block_id = table["block"][0].as_py()
         _, block = load(table)
-        parts = _by_shard(block, shards)
-        return pa.table({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([block_id] * shards, pa.int32())} | lists({"anchors": [block.anchors[x] for x in parts], "contents": [block.contents[x] for x in parts], "owners": [block.owners[x] for x in parts]}))
+        met, parts = _by_shard(block.anchors, block.heads, shards)
+        return pa.table({"shard": pa.array(met, pa.int32()), "block": pa.array([block_id] * len(met), pa.int32())} | lists({"anchors": [block.anchors[x] for x in parts], "contents": [block.contents[x] for x in parts], "owners": [block.owners[x] for x in parts]}))
 
     def select(table: pa.Table, verdicts: pa.Table) -> pa.Table:
         if not len(table):
@@ -249,7 +250,7 @@ def remove_repeats(docs: DataFrame, *, keep: list[str], key: str = "doc_id", tex
         _, block = load(table)
         told = dict(zip(verdicts["shard"].to_pylist(), verdicts["status"].to_pylist()))
         status = np.zeros(len(block.heads), np.uint8)
-        for shard, part in enumerate(_by_shard(block, shards)):
+        for shard, part in zip(*_by_shard(block.anchors, block.heads, shards)):
             status[block.same[part]] = np.frombuffer(told[shard], np.uint8)
         own, first = status[block.same], block.owners == block.owners[block.heads][block.same]
         copied = (own == 1) | ~first
@@ -257,12 +258,12 @@ def remove_repeats(docs: DataFrame, *, keep: list[str], key: str = "doc_id", tex
         counts = block.counts[copied]
         known = known + np.arange(len(known)) - np.repeat(np.cumsum(counts) - counts, counts)
         hashes = np.concatenate([*block.hashes, np.zeros(0, np.uint64)])
-        open_ = np.flatnonzero((own == 2) & first)
-        shard = (block.anchors[open_] % np.uint64(shards)).astype(int)
-        parts = [open_[shard == k] for k in range(shards)]
+        met, parts = _by_shard(block.anchors, np.flatnonzero((own == 2) & first), shards)
+        if not met:  # the known windows still need a row to travel with
+            met, parts = [block_id], [np.zeros(0, np.int64)]
         sizes = [block.counts[x] + size - 1 for x in parts]
         words = [hashes[np.arange(n.sum()) + np.repeat(block.starts[x] - np.cumsum(n) + n, n)] for x, n in zip(parts, sizes)]
-        return pa.table({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([block_id] * shards, pa.int32())} | lists({"anchors": [block.anchors[x] for x in parts], "owners": [block.owners[x] for x in parts], "starts": [block.starts[x].astype(np.int32) for x in parts], "counts": [block.counts[x].astype(np.int32) for x in parts], "words": words, "known": np.array_split(known.astype(np.int32), shards)}))
+        return pa.table({"shard": pa.array(met, pa.int32()), "block": pa.array([block_id] * len(met), pa.int32())} | lists({"anchors": [block.anchors[x] for x in parts], "owners": [block.owners[x] for x in parts], "starts": [block.starts[x].astype(np.int32) for x in parts], "counts": [block.counts[x].astype(np.int32) for x in parts], "words": words, "known": np.array_split(known.astype(np.int32), len(met))}))
 
     def finish(table: pa.Table, found: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("scanned", "ascending")])
@@ -286,11 +287,13 @@ def remove_repeats(docs: DataFrame, *, keep: list[str], key: str = "doc_id", tex
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(finish, schema).toDF(*keep, name)
 
 
-def _by_shard(block: Block, shards: int) -> list[np.ndarray]:
-    """The first of all equal stretches, by their anchor's shard."""
-    shard = (block.anchors[block.heads] % np.uint64(shards)).astype(int)
+def _by_shard(anchors: np.ndarray, chosen: np.ndarray, shards: int) -> tuple[list[int], list[np.ndarray]]:
+    """The shards that the chosen stretches' anchors belong to, and the stretches
+    of each."""
+    shard = (anchors[chosen] % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    return np.split(block.heads[order], np.searchsorted(shard[order], np.arange(1, shards)))
+    cuts = edges(shard[order])
+    return shard[order][cuts[:-1]].tolist(), [chosen[order[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def _without(texts: pa.Array, words: Words, gone: np.ndarray) -> pa.Array:

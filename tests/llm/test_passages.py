@@ -106,3 +106,14 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert jaccard_join.similar_documents(none).isEmpty()
     no_items = spark.createDataFrame([], "item_id int, text string")
     assert find_test_passages(docs, no_items, keep=["doc_id"]).where("size(found.spans) > 0").isEmpty()
+
+
+def test_blocks_without_any_window_keep_their_texts(spark, texts):
+    # More blocks than documents with a window, so that most send nothing.
+    few = {k: v for k, v in texts.items() if k < 100}
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        found = substring_dedup.remove_repeats(spark.createDataFrame([(k, v, "x", 1, 2) for k, v in few.items()], SCHEMA), keep=["doc_id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert {r["doc_id"]: r["deduped"]["n_removed"] for r in found} == {k: sum(gone) for k, gone in brute.repeats(few, 13).items()}
