@@ -40,7 +40,8 @@ def terms_mentioned(text, terms: list[str]) -> F.Column:
     """Distinct canonical terms found in the text; NULL text gives []."""
     lookup = F.create_map(*[x for t in terms for x in (F.lit(t.lower()), F.lit(t))])
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(term_pattern(terms)), 1)
-    return F.array_distinct(F.transform(found, lambda m: lookup[F.lower(m)]))
+    # Letters beyond ASCII that match s, i and k regardless of case.
+    return F.array_distinct(F.transform(found, lambda m: lookup[F.lower(F.translate(m, "ſıİ\u212a", "siik"))]))
 
 
 def skill_demand_by_week(jobs: DataFrame) -> DataFrame:
