@@ -66,11 +66,14 @@ def shingles(body) -> F.Column:
     """Distinct 5-word windows of the lower-cased body split on white space;
     a body of fewer words is one shingle of all its words."""
     words = F.filter(F.split(F.lower(body), WS + "+", -1), lambda w: w != "")
-    n = F.size(words)
-    windows = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - SHINGLE_WORDS + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " "))
-    return F.array_distinct(windows)
+
+    def windows(split: F.Column) -> F.Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(split) - SHINGLE_WORDS + 1, F.lit(1))),
+            lambda i: F.array_join(F.slice(split, i, SHINGLE_WORDS), " "))
+
+    # As a lambda's argument the words are split once, not again for every window.
+    return F.array_distinct(F.transform(F.array(words), windows)[0])
 
 
 def near_duplicate_pairs(bodies: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
@@ -82,11 +85,12 @@ def near_duplicate_pairs(bodies: DataFrame, min_jaccard: float = MIN_JACCARD) ->
     similar enough to another shares at least ``min_jaccard * n`` of them, so
     in any common order the two share one among their first
     ``n - ceil(min_jaccard * n) + 1``.  With the rarest shingles first, few
-    other sets meet there.
+    other sets meet there.  Shingles are compared by 64-bit hashes; two of the same
+    pair of bodies share one with a chance of about 1e-14.
     """
     sets = cut_lineage(bodies.where(F.col("content").isNotNull()).select(
-        "content_hash", F.sort_array(F.transform(shingles(F.col("content")), F.md5)).alias("sh")))
-    keyed = sets.select("content_hash", F.md5(F.array_join("sh", "")).alias("set_id"))
+        "content_hash", F.sort_array(F.transform(shingles(F.col("content")), lambda s: F.xxhash64(s))).alias("sh")))
+    keyed = sets.select("content_hash", F.md5(F.array_join(F.col("sh").cast("array<string>"), " ")).alias("set_id"))
     distinct_sets = sets.join(
         keyed.groupBy("set_id").agg(F.min("content_hash").alias("content_hash")), "content_hash")
     tokens = distinct_sets.select("set_id", F.explode("sh").alias("token"))

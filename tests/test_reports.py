@@ -50,6 +50,16 @@ def test_near_duplicates_of_made_up_bodies(spark):
     assert got == {("h1", "h2"), ("h1", "h3"), ("h2", "h3")}
 
 
+def test_shingles_of_a_long_body_take_time_by_its_length(spark):
+    import time
+
+    body = " ".join(f"word{i}" for i in range(20_000))
+    df = spark.createDataFrame([(body,)], "content string").select(F.size(duplicates.shingles(F.col("content"))).alias("n"))
+    start = time.monotonic()
+    assert df.first()["n"] == 20_000 - 4
+    assert time.monotonic() - start < 20  # splitting the body for every window takes minutes
+
+
 def components(edges, nodes):
     parent = {n: n for n in nodes}
 
