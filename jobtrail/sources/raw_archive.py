@@ -1,9 +1,9 @@
 """The crawler's raw archive as files: gzip JSON snapshots partitioned by
-date, JSON-lines run logs and one manifest per run.
+date, and run logs and manifests as JSON lines.
 
-Writers never overwrite another run's files: snapshots and log rows are
-appended (Spark names every output file uniquely per job), and a run's
-manifest replaces only that run's own partition.  Readers declare their
+Writers never overwrite files: snapshots, log rows and manifests are appended
+(Spark names every output file uniquely per job), and of a run's manifests the
+one written last counts.  Readers declare their
 schemas, so a field missing from a whole batch of files still reads as NULL
 and no inference pass runs.  A snapshot that is torn or whose fields have other
 types is set aside, so that it neither stops a build nor passes for an empty
@@ -13,9 +13,10 @@ board; malformed run logs and manifests fail the read.
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail.operators.copies import without_copies
@@ -45,8 +46,11 @@ SNAPSHOT_DIR = "extracted"
 RUN_LOG_DIR = "runs/log"
 MANIFEST_DIR = "runs/manifests"
 
-# Snapshot and log files.  Each gets a name of its own, so none is ever rewritten
-# in place.  Manifests are: Spark names their files anew each time.
+# Folders that the manifests are spread over by run id.  With one for each run,
+# listing and writing them would take longer than all the rest of a large archive.
+MANIFEST_PARTS = 16
+
+# Snapshot and log files, which are copied by name.  Manifests are copied by run.
 WRITE_ONCE_FILES = f"^({SNAPSHOT_DIR}/.*\\.gz|{RUN_LOG_DIR}/.*\\.json)$"
 
 
@@ -70,11 +74,17 @@ def append_run_log(raw_log: DataFrame, root: str) -> None:
      .write.mode("append").option("ignoreNullFields", False).json(f"{root}/{RUN_LOG_DIR}"))
 
 
+def manifest_part() -> F.Column:
+    """The folder of a run's manifests, a number below ``MANIFEST_PARTS``."""
+    return F.pmod(F.crc32(F.coalesce("run_id", F.lit(""))), F.lit(MANIFEST_PARTS)).alias("part")
+
+
 def write_manifests(manifests: DataFrame, root: str) -> None:
-    """Write each run's manifest as its current state, replacing only that
-    run's earlier manifest."""
-    (manifests.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", False).partitionBy("run_id").json(f"{root}/{MANIFEST_DIR}"))
+    """Write each run's manifest as its current state, which takes the place of
+    that run's earlier manifest."""
+    now = datetime.now(timezone.utc).isoformat(timespec="microseconds")
+    (manifests.withColumns({"written_at": F.lit(now), "part": manifest_part()}).repartition("part")
+     .write.mode("append").option("ignoreNullFields", False).partitionBy("part").json(f"{root}/{MANIFEST_DIR}"))
 
 
 def write_archive(snapshots: DataFrame, raw_log: DataFrame, manifests: DataFrame, root: str) -> None:
@@ -143,18 +153,26 @@ def read_run_log(spark: SparkSession, root: str, path: str = RUN_LOG_DIR,
 
 def read_manifests(spark: SparkSession, root: str, path: str = MANIFEST_DIR,
                    glob: str | None = None, multi_line: bool = False) -> DataFrame:
-    """One row per run's current manifest.
+    """One row per run's current manifest, which is the one written last.  Manifests
+    in a folder named after their run are older than all others.
 
     Archives that keep one pretty-printed ``<run_id>.meta.json`` per run
     beside the logs are read with ``path="runs"``, ``glob="*.meta.json"``
     and ``multi_line=True``.
     """
-    reader = spark.read.schema(MANIFEST_SCHEMA).option("mode", "FAILFAST")
+    reader = spark.read.schema(MANIFEST_SCHEMA + ", written_at string").option("mode", "FAILFAST")
+    if path == MANIFEST_DIR:
+        reader = reader.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if multi_line:
         reader = reader.option("multiLine", True)
-    return reader.json(f"{root}/{path}").select(
+    folder_run = F.regexp_extract("_metadata.file_path", "/run_id=([^/]+)/[^/]*$", 1)
+    for _ in range(2):  # escaped once as a folder's name and once as an address
+        folder_run = F.url_decode(F.replace(folder_run, F.lit("+"), F.lit("%2B")))
+    written = reader.json(f"{root}/{path}").withColumn("run_id", F.coalesce("run_id", F.nullif(folder_run, F.lit(""))))
+    latest = F.max("written_at").over(Window.partitionBy("run_id"))
+    return written.withColumn("latest", latest).where(F.col("written_at").eqNullSafe(F.col("latest"))).select(
         *[c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")])
 
 

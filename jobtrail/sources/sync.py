@@ -5,8 +5,8 @@ and each task copies its own files with a pluggable copy function.  The default
 copies between mounted folders and object stores alike.  Each file's outcome is a
 row, so one failed copy fails the sync without hiding the others.
 
-Run manifests change while their run goes on, and Spark gives each version a new
-file name.  So manifests aren't copied by name: one that changed replaces its run's
+Run manifests change while their run goes on, and the archive keeps every version.
+So manifests aren't copied by name: the latest one of a run takes the place of its
 manifest in the copy.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from jobtrail.operators.archive import sync_plan, sync_summary
-from jobtrail.sources.raw_archive import MANIFEST_DIR, WRITE_ONCE_FILES, list_files, read_manifests, write_manifests
+from jobtrail.sources.raw_archive import MANIFEST_DIR, WRITE_ONCE_FILES, list_files, manifest_part, read_manifests, write_manifests
 from jobtrail.storage import cut_lineage
 
 Copier = Callable[[str, str, str], None]
@@ -101,15 +101,15 @@ def sync_archive(spark: SparkSession, local_root: str, remote_root: str, results
 
 
 def replace_manifests(spark: SparkSession, local_root: str, remote_root: str) -> tuple[int, int]:
-    """Bring the copy's manifests up to date: how many were replaced or added, and
-    how many were the same already.  Manifests that only the copy has stay."""
+    """Bring the copy's manifests up to date: how many of their folders had new or
+    changed ones, and how many had none.  Manifests that only the copy has stay."""
     current = read_manifests(spark, local_root)
     copied = _unless_missing(lambda: read_manifests(spark, remote_root), current.where("false"))
     changed = cut_lineage(current.subtract(copied))
-    replaced = changed.count()
+    replaced, folders = (runs.select(manifest_part()).distinct().count() for runs in (changed, current))
     if replaced:
         write_manifests(changed, remote_root)
-    return replaced, current.count() - replaced
+    return replaced, folders - replaced
 
 
 def copy_planned(spark: SparkSession, local: DataFrame, remote: DataFrame, local_root: str,

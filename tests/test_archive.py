@@ -49,6 +49,25 @@ def test_manifest_is_replaced_not_appended(spark, small_dir):
     assert back.where(F.col("run_id") == run_id).first()["status"] == "completed"
 
 
+def test_manifests_of_many_runs_share_files(spark, tmp_path):
+    # Made-up manifests; the second run's is in a folder of its own, as archives had them.
+    fields = "run_id string, extracted_at string, expected_companies bigint, status string"
+    rest = {c: F.lit(None).cast("string") for c in ("completed_at", "logged_companies", "failed_companies")}
+    runs = spark.range(300).select(F.format_string("run %d", "id").alias("run_id"), F.lit("2024-01-01").alias("extracted_at"),
+                                   F.lit(1).alias("expected_companies"), F.lit("running").alias("status")).withColumns(rest)
+    raw_archive.write_manifests(runs.coalesce(2), str(tmp_path))
+    folder = tmp_path / "runs" / "manifests"
+    assert len(list(folder.rglob("*.json"))) <= raw_archive.MANIFEST_PARTS
+    old = spark.createDataFrame([("run 1", "2024-01-01", 1, "old"), ("a+b: 100%", "2024-01-01", 1, "old")], fields)
+    old.write.partitionBy("run_id").json(str(tmp_path / "before"))
+    for part in (tmp_path / "before").glob("run_id=*"):
+        (folder / part.name).mkdir()
+        for file in part.glob("*.json"):
+            (folder / part.name / file.name).write_bytes(file.read_bytes())
+    states = {r["run_id"]: r["status"] for r in raw_archive.read_manifests(spark, str(tmp_path)).collect()}
+    assert states == {f"run {i}": "running" for i in range(300)} | {"a+b: 100%": "old"}
+
+
 def test_sync_copies_then_skips(spark, small_dir):
     local = write_small_archive(spark, small_dir)
     remote = tempfile.mkdtemp(prefix="remote-")
