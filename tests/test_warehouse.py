@@ -170,3 +170,20 @@ def test_backfill_rewrites_the_late_date_only(spark, medium_dir):
     assert wh.read("data_quality_report").where("failures > 0").where("check = 'relationships'").count() == 0
     wh.backfill(snaps, log, [late, absent])
     assert stored == {name: spark_rows(wh.read(name)) for name in stored}
+
+
+def test_few_new_versions_are_found_without_moving_bodies(spark):
+    from jobtrail.operators.content import new_content
+
+    bodies = spark.createDataFrame(
+        [("old", date(2024, 1, 2), "a", ["x"], ["y"]), ("new", date(2024, 1, 3), "c", ["x"], ["y"]), ("new", date(2024, 1, 2), "b", ["x"], ["y"])],
+        "content_hash string, dt date, content string, departments array<string>, offices array<string>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the hashes were too large for Spark's own choice
+    try:
+        added = new_content(bodies, bodies.where("content_hash = 'old'"))
+        assert [(r["content_hash"], r["first_seen_dt"], r["content"]) for r in added.collect()] == [("new", date(2024, 1, 2), "b")]
+        plan = added._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
