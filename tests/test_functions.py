@@ -102,3 +102,19 @@ def test_week_start_is_monday(spark):
     df = spark.createDataFrame([("2024-09-08",), ("2024-09-09",)], "v string").select(
         week_start(F.to_date("v")).cast("string").alias("w"))
     assert [r["w"] for r in df.collect()] == ["2024-09-02", "2024-09-09"]
+
+
+def test_entities_are_decoded_in_one_pass_over_the_text(spark):
+    from jobtrail.functions.text import HTML_ENTITIES, html_unescape
+
+    # Made-up texts: layered, unknown, unfinished and adjoining entities.
+    texts = ["&amp;lt;p&amp;gt;", "a & b; c", "&", "", None, "&lt", "&lt;&gt;", "&&amp;;", "&LT;", "&unknown; &copy;", "\u00e9&#39;\u00e9;"]
+
+    def one_by_one(text):
+        for entity, char in HTML_ENTITIES:
+            text = text.replace(entity, char)
+        return text
+
+    decoded = spark.createDataFrame([(t,) for t in texts], "t string").select("t", html_unescape("t").alias("d"))
+    assert {r["t"]: r["d"] for r in decoded.collect()} == {t: t if t is None else one_by_one(t) for t in texts}
+    assert "replace(" not in decoded._jdf.queryExecution().optimizedPlan().toString()
